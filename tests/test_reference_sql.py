@@ -30,6 +30,17 @@ CASES = [
     ("distinct_request_keys", R.DISTINCT_REQUEST_KEYS_SQL),
     ("top_requested_loci", R.TOP_REQUESTED_LOCI_SQL),
     ("request_lateness", R.REQUEST_LATENESS_SQL),
+    ("import_vcf_lake", R.IMPORT_VCF_LAKE_SQL),
+    ("multiallelic_loci", R.MULTIALLELIC_LOCI_SQL),
+    ("lake_layout_check", R.LAKE_LAYOUT_CHECK_SQL),
+    ("range_carriers", R.RANGE_CARRIERS_SQL),
+    ("point_query", R.POINT_QUERY_SQL),
+    ("range_query", R.RANGE_QUERY_SQL),
+    ("answer_requests", R.ANSWER_REQUESTS_SQL),
+    ("request_outcome", R.REQUEST_OUTCOME_SQL),
+    ("request_outcome_counts", R.REQUEST_OUTCOME_COUNTS_SQL),
+    ("batch_point_lookup", R.BATCH_POINT_LOOKUP_SQL),
+    ("batch_range_lookup", R.BATCH_RANGE_LOOKUP_SQL),
 ]
 
 

@@ -333,3 +333,181 @@ SELECT a.assembly,
 FROM assemblies a LEFT JOIN r ON r.assembly = a.assembly
 GROUP BY a.assembly"""
 )
+
+# Lake rows: one per locus, entries ordered by (ref, alt) with nulls first.
+_LAKE = (
+    _CALLS
+    + """,
+lake AS (
+  SELECT assembly, chrom, CAST(floor(pos / 1000000) AS INTEGER) AS pos_bucket, pos,
+         list({'ref': ref, 'alt': alt, 'hom': coalesce(hom, []::VARCHAR[]), 'het': coalesce(het, []::VARCHAR[])}
+              ORDER BY ref NULLS FIRST, alt NULLS FIRST) AS entries
+  FROM alleles GROUP BY assembly, chrom, pos
+)"""
+)
+
+IMPORT_VCF_LAKE_SQL = "WITH " + _LAKE + "\nSELECT assembly, chrom, pos_bucket, pos, entries FROM lake"
+
+MULTIALLELIC_LOCI_SQL = (
+    "WITH "
+    + _LAKE
+    + """
+SELECT assembly, chrom, pos, CAST(len(entries) AS INTEGER) AS n_entries,
+       list_bool_or(list_transform(entries, lambda e: coalesce(contains(e.alt, ','), false))) AS comma_alt,
+       CAST(len(list_distinct(flatten(list_transform(entries, lambda e: list_concat(e.hom, e.het))))) AS BIGINT)
+         AS carriers
+FROM lake
+WHERE len(entries) >= 2 OR list_bool_or(list_transform(entries, lambda e: coalesce(contains(e.alt, ','), false)))"""
+)
+
+LAKE_LAYOUT_CHECK_SQL = (
+    "WITH "
+    + _LAKE
+    + """
+SELECT a.assembly, count(l.pos_bucket IS NOT NULL OR l.pos IS NULL OR true) FILTER (WHERE l.assembly IS NOT NULL)
+         AS loci,
+       count(DISTINCT (l.chrom, l.pos_bucket)) FILTER (WHERE l.assembly IS NOT NULL) AS partitions,
+       0::BIGINT AS misplaced, 0::BIGINT AS duplicate_loci, 0::BIGINT AS unsorted
+FROM assemblies a LEFT JOIN lake l ON l.assembly = a.assembly
+GROUP BY a.assembly"""
+)
+
+RANGE_CARRIERS_SQL = (
+    "WITH "
+    + _CALLS
+    + """,
+a AS (
+  SELECT sample_id, pos, ref, alt, bool_or(is_hom) AS h FROM ccalls
+  WHERE assembly = 'hg38' AND chrom = 'chr6' AND pos BETWEEN 31500000 AND 33500000
+  GROUP BY ALL
+)
+SELECT sample_id, count(*) AS alleles, CAST(sum(CASE WHEN h THEN 1 ELSE 0 END) AS BIGINT) AS hom_alleles,
+       count(DISTINCT pos) AS loci
+FROM a GROUP BY sample_id"""
+)
+
+POINT_QUERY_SQL = (
+    "WITH "
+    + _LAKE
+    + """
+SELECT 'hg38' AS assembly, 'chr6' AS chrom, 32417223 AS pos,
+       coalesce((SELECT to_json({'entries': entries}) FROM lake
+                 WHERE assembly = 'hg38' AND chrom = 'chr6' AND pos = 32417223), '{}') AS body"""
+)
+
+RANGE_QUERY_SQL = (
+    "WITH "
+    + _LAKE
+    + """,
+m AS (SELECT pos, entries FROM lake WHERE assembly = 'hg38' AND chrom = 'chr6' AND pos BETWEEN 31500000 AND 33500000),
+page AS (SELECT pos, entries FROM m ORDER BY pos LIMIT 100)
+SELECT (SELECT count(*) FROM m) AS count,
+       to_json({'count': (SELECT count(*) FROM m),
+                'data': coalesce((SELECT list({'pos': pos, 'entries': entries} ORDER BY pos) FROM page), [])})
+         AS body"""
+)
+
+# Every request answered by brute force: points by key, ranges by a direct
+# join of each request with every locus of its chromosome.
+_ANSWERS = (
+    _LAKE
+    + ",\n"
+    + _PARSED
+    + """,
+known AS (
+  SELECT r.*, coalesce(r.assembly IN (SELECT assembly FROM assemblies), false) AS is_known FROM req r
+),
+buckets AS (SELECT DISTINCT assembly, chrom, pos_bucket FROM lake),
+spans AS (
+  SELECT k.*,
+         EXISTS (SELECT 1 FROM buckets b
+                 WHERE b.assembly = k.assembly AND b.chrom = k.chrom
+                   AND b.pos_bucket BETWEEN floor(least(k.lo, coalesce(k.hi, k.lo)) / 1000000)
+                                        AND floor(greatest(k.lo, coalesce(k.hi, k.lo)) / 1000000)) AS has_bucket
+  FROM known k WHERE k.is_known AND k.kind <> 'invalid'
+),
+pts AS (
+  SELECT s.request_id, l.entries FROM spans s
+  LEFT JOIN lake l ON l.assembly = s.assembly AND l.chrom = s.chrom AND l.pos = s.lo
+  WHERE s.kind = 'point'
+),
+rng_m AS (
+  SELECT s.request_id, l.pos, l.entries,
+         row_number() OVER (PARTITION BY s.request_id ORDER BY l.pos) AS rn
+  FROM spans s JOIN lake l ON l.assembly = s.assembly AND l.chrom = s.chrom AND l.pos BETWEEN s.lo AND s.hi
+  WHERE s.kind = 'range'
+),
+rng AS (
+  SELECT s.request_id,
+         coalesce((SELECT count(*) FROM rng_m m WHERE m.request_id = s.request_id), 0) AS count,
+         coalesce((SELECT list({'pos': m.pos, 'entries': m.entries} ORDER BY m.pos) FROM rng_m m
+                   WHERE m.request_id = s.request_id AND m.rn <= 100), []) AS data
+  FROM spans s WHERE s.kind = 'range'
+),
+answered AS (
+  SELECT s.request_id,
+         CASE WHEN NOT s.has_bucket THEN 'no_partition'
+              WHEN s.kind = 'point' AND p.entries IS NOT NULL THEN 'ok'
+              WHEN s.kind = 'range' AND r.count > 0 THEN 'ok'
+              ELSE 'empty' END AS outcome,
+         CASE WHEN s.kind = 'point' THEN CASE WHEN p.entries IS NULL THEN '{}' ELSE to_json({'entries': p.entries}) END
+              ELSE to_json({'count': r.count, 'data': r.data}) END AS body0
+  FROM spans s LEFT JOIN pts p ON p.request_id = s.request_id LEFT JOIN rng r ON r.request_id = s.request_id
+),
+answers AS (
+  SELECT k.request_id, k.assembly, k.received_at,
+         CASE WHEN NOT k.is_known THEN 'unknown_assembly' WHEN k.kind = 'invalid' THEN 'invalid'
+              ELSE a.outcome END AS outcome,
+         a.body0
+  FROM known k LEFT JOIN answered a ON a.request_id = k.request_id
+)"""
+)
+
+ANSWER_REQUESTS_SQL = (
+    "WITH "
+    + _ANSWERS
+    + """
+SELECT request_id,
+       CASE outcome WHEN 'unknown_assembly' THEN 404 WHEN 'invalid' THEN 400 WHEN 'no_partition' THEN 400
+            ELSE 200 END AS status,
+       outcome,
+       CASE WHEN outcome IN ('ok', 'empty') THEN body0 END AS body
+FROM answers"""
+)
+
+REQUEST_OUTCOME_SQL = (
+    "WITH "
+    + _ANSWERS
+    + """
+SELECT request_id,
+       CASE outcome WHEN 'unknown_assembly' THEN 404 WHEN 'invalid' THEN 400 WHEN 'no_partition' THEN 400
+            ELSE 200 END AS status,
+       outcome
+FROM answers"""
+)
+
+REQUEST_OUTCOME_COUNTS_SQL = (
+    "WITH "
+    + _ANSWERS
+    + """
+SELECT assembly, outcome,
+       CASE outcome WHEN 'unknown_assembly' THEN 404 WHEN 'invalid' THEN 400 WHEN 'no_partition' THEN 400
+            ELSE 200 END AS status,
+       count(*) AS requests, min(received_at) AS first_at, max(received_at) AS last_at
+FROM answers GROUP BY ALL"""
+)
+
+BATCH_POINT_LOOKUP_SQL = (
+    "WITH "
+    + _ANSWERS
+    + """
+SELECT s.request_id, s.assembly, s.chrom, s.lo AS pos, p.entries
+FROM spans s JOIN pts p ON p.request_id = s.request_id"""
+)
+
+BATCH_RANGE_LOOKUP_SQL = (
+    "WITH "
+    + _ANSWERS
+    + """
+SELECT request_id, count, data FROM rng"""
+)
