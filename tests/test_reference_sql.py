@@ -41,6 +41,12 @@ CASES = [
     ("request_outcome_counts", R.REQUEST_OUTCOME_COUNTS_SQL),
     ("batch_point_lookup", R.BATCH_POINT_LOOKUP_SQL),
     ("batch_range_lookup", R.BATCH_RANGE_LOOKUP_SQL),
+    ("lake_batch_merge", R.LAKE_BATCH_MERGE_SQL),
+    ("status_history", R.STATUS_HISTORY_SQL),
+    ("batch_locus_changes", R.BATCH_LOCUS_CHANGES_SQL),
+    ("stream_import_files", R.STREAM_IMPORT_FILES_SQL),
+    ("stream_answer_requests", R.STREAM_ANSWER_REQUESTS_SQL),
+    ("request_rate_windows", R.REQUEST_RATE_WINDOWS_SQL),
 ]
 
 

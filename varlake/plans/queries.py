@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from varlake.functions.columns import assembly_of
 from varlake.operators import batch, cohort, layout, lookup, quality
+from varlake.operators import merge as merge_ops
 from varlake.operators import status as status_ops
 from varlake.operators.alleles import to_alleles
 from varlake.operators.calls import CALL_COLUMNS, in_catalog, to_calls
@@ -310,3 +311,95 @@ def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests logged after a later-received request, and by how much."""
     return late_requests(read_table(spark, tables_dir, "requests"))
+
+
+# ---------------------------------------------------------------------------
+# Weekly batches
+# ---------------------------------------------------------------------------
+
+
+def lake_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lakes kept current by merging each weekly batch of arrived files in turn."""
+    from varlake.plans.incremental import run_batch_merge
+
+    return read_lakes(spark, run_batch_merge(spark, tables_dir))
+
+
+def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import status each assembly's lake would log after every weekly batch."""
+    return merge_ops.status_history(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "vcf_files"), _assemblies(spark, tables_dir)
+    )
+
+
+def batch_locus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake positions each weekly batch adds or changes, with their new entries."""
+    return merge_ops.locus_changes(
+        _lines(spark, tables_dir), read_table(spark, tables_dir, "vcf_files"), _assemblies(spark, tables_dir)
+    )
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def _stream_dir(spark: SparkSession, tables_dir: str, job: str, table: str) -> str:
+    from varlake.sources import fs
+    from varlake.sources.tables import table_path
+
+    sig = fs.signature(spark, [table_path(tables_dir, table)])
+    return fs.join(L.dataset_dir(spark, tables_dir), f"{job}-{sig}")
+
+
+def stream_import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lakes kept current by importing arrived files as a stream; resumes from its checkpoint."""
+    from varlake.sources import fs
+    from varlake.streaming.imports import start_file_import
+    from varlake.streaming.sources import stream_table
+
+    base = _stream_dir(spark, tables_dir, "stream-files", "vcf_files")
+    roots = L.catalog_roots(spark, tables_dir, base)
+    query = start_file_import(
+        spark,
+        stream_table(spark, tables_dir, "vcf_files"),
+        _lines(spark, tables_dir),
+        roots,
+        fs.join(base, "_checkpoint"),
+        base,
+    )
+    query.awaitTermination()
+    return read_lakes(spark, roots)
+
+
+def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses written as requests stream in; resumes from its checkpoint."""
+    from varlake.sources import fs
+    from varlake.streaming.requests import read_responses, start_request_answers
+    from varlake.streaming.sources import stream_table
+
+    base = _stream_dir(spark, tables_dir, "stream-answers", "requests")
+    query = start_request_answers(
+        spark,
+        stream_table(spark, tables_dir, "requests"),
+        L.lakes_of(spark, tables_dir),
+        _assemblies(spark, tables_dir),
+        fs.join(base, "responses"),
+        fs.join(base, "_checkpoint"),
+    )
+    query.awaitTermination()
+    return read_responses(spark, fs.join(base, "responses"))
+
+
+def request_rate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly request counts per caller-named assembly, kept in streaming state."""
+    from varlake.sources import fs
+    from varlake.streaming.requests import read_rate_windows, start_rate_windows
+    from varlake.streaming.sources import stream_table
+
+    base = _stream_dir(spark, tables_dir, "rate-windows", "requests")
+    query = start_rate_windows(
+        spark, stream_table(spark, tables_dir, "requests"), fs.join(base, "updates"), fs.join(base, "_checkpoint")
+    )
+    query.awaitTermination()
+    return read_rate_windows(spark, fs.join(base, "updates"))

@@ -16,7 +16,7 @@ _SCAN = rf"""
 scan AS (
   SELECT file_path, line,
          string_split(line, chr(9)) AS f
-  FROM vcf_lines
+  FROM {{src}}
   WHERE NOT starts_with(line, '#') AND NOT regexp_matches(line, '^{_WS}*$')
 ),
 raw AS (
@@ -28,9 +28,12 @@ raw AS (
   FROM scan
 )"""
 
+_SCAN_T = _SCAN
+_SCAN = _SCAN_T.replace("{src}", "vcf_lines")
+
 # Typed calls.
-_CALLS = (
-    _SCAN
+_CALLS_T = (
+    _SCAN_T
     + rf""",
 calls0 AS (
   SELECT file_path, line, n_fields, pos_text,
@@ -58,6 +61,7 @@ alleles AS (
   GROUP BY ALL
 )"""
 )
+_CALLS = _CALLS_T.replace("{src}", "vcf_lines")
 
 VCF_SCAN_SQL = (
     "WITH "
@@ -335,8 +339,8 @@ GROUP BY a.assembly"""
 )
 
 # Lake rows: one per locus, entries ordered by (ref, alt) with nulls first.
-_LAKE = (
-    _CALLS
+_LAKE_T = (
+    _CALLS_T
     + """,
 lake AS (
   SELECT assembly, chrom, CAST(floor(pos / 1000000) AS INTEGER) AS pos_bucket, pos,
@@ -345,6 +349,7 @@ lake AS (
   FROM alleles GROUP BY assembly, chrom, pos
 )"""
 )
+_LAKE = _LAKE_T.replace("{src}", "vcf_lines")
 
 IMPORT_VCF_LAKE_SQL = "WITH " + _LAKE + "\nSELECT assembly, chrom, pos_bucket, pos, entries FROM lake"
 
@@ -511,3 +516,79 @@ BATCH_RANGE_LOOKUP_SQL = (
     + """
 SELECT request_id, count, data FROM rng"""
 )
+
+# Files by first batch, and the batch numbers of the arrival log.
+_BATCHES = """
+fb AS (SELECT file_path, min(import_batch) AS b FROM vcf_files WHERE import_batch IS NOT NULL GROUP BY file_path),
+nums AS (SELECT DISTINCT CAST(import_batch AS INTEGER) AS k FROM vcf_files WHERE import_batch IS NOT NULL),
+logged AS (SELECT * FROM vcf_lines WHERE file_path IN (SELECT file_path FROM fb))"""
+
+LAKE_BATCH_MERGE_SQL = (
+    "WITH "
+    + _BATCHES
+    + ",\n"
+    + _LAKE_T.replace("{src}", "logged")
+    + "\nSELECT assembly, chrom, pos_bucket, pos, entries FROM lake"
+)
+
+STATUS_HISTORY_SQL = (
+    "WITH "
+    + _BATCHES
+    + ",\n"
+    + _SCAN_T.replace("{src}", "logged")
+    + """,
+rr AS (
+  SELECT r.*, string_split(r.file_path, '/')[-2] AS assembly, fb.b FROM raw r JOIN fb ON fb.file_path = r.file_path
+)
+SELECT a.assembly, n.k AS import_batch,
+       (SELECT count(DISTINCT (contig, pos_text)) FROM rr WHERE rr.assembly = a.assembly AND rr.b <= n.k
+          AND contig IS NOT NULL AND pos_text IS NOT NULL) AS coordinates_num,
+       (SELECT count(DISTINCT (contig, pos_text, ref, alt)) FROM rr WHERE rr.assembly = a.assembly AND rr.b <= n.k
+          AND contig IS NOT NULL AND pos_text IS NOT NULL AND ref IS NOT NULL AND alt IS NOT NULL) AS mutations_num,
+       (SELECT count(DISTINCT file_path) FROM rr WHERE rr.assembly = a.assembly AND rr.b <= n.k) AS samples_num
+FROM assemblies a CROSS JOIN nums n"""
+)
+
+BATCH_LOCUS_CHANGES_SQL = (
+    "WITH "
+    + _BATCHES
+    + ",\n"
+    + _CALLS_T.replace("{src}", "logged")
+    + """,
+snap AS (
+  SELECT n.k, c.assembly, c.chrom, c.pos, c.ref, c.alt,
+         list_sort(list_distinct(list(c.sample_id) FILTER (WHERE c.is_hom))) AS hom,
+         list_sort(list_distinct(list(c.sample_id) FILTER (WHERE NOT c.is_hom))) AS het
+  FROM ccalls c JOIN fb ON fb.file_path = c.file_path JOIN nums n ON fb.b <= n.k
+  GROUP BY n.k, c.assembly, c.chrom, c.pos, c.ref, c.alt
+),
+lake_k AS (
+  SELECT k, assembly, chrom, pos,
+         list({'ref': ref, 'alt': alt, 'hom': coalesce(hom, []::VARCHAR[]), 'het': coalesce(het, []::VARCHAR[])}
+              ORDER BY ref NULLS FIRST, alt NULLS FIRST) AS entries
+  FROM snap GROUP BY k, assembly, chrom, pos
+),
+prev_k AS (SELECT n.k, (SELECT max(m.k) FROM nums m WHERE m.k < n.k) AS pk FROM nums n)
+SELECT c.k AS import_batch, c.assembly, c.chrom, c.pos,
+       CASE WHEN p.entries IS NULL THEN 'added' ELSE 'changed' END AS change, c.entries
+FROM lake_k c
+JOIN prev_k pk ON pk.k = c.k
+LEFT JOIN lake_k p ON p.k = pk.pk AND p.assembly = c.assembly AND p.chrom IS NOT DISTINCT FROM c.chrom
+  AND p.pos IS NOT DISTINCT FROM c.pos
+WHERE p.entries IS NULL OR p.entries <> c.entries"""
+)
+
+REQUEST_RATE_WINDOWS_SQL = (
+    "WITH "
+    + _PARSED
+    + """
+SELECT assembly, date_trunc('hour', received_at) AS window_start,
+       date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS requests, count(*) FILTER (WHERE kind = 'invalid') AS invalid,
+       count(DISTINCT query) AS distinct_queries
+FROM req GROUP BY ALL"""
+)
+
+# The streams must end where their batch counterparts are.
+STREAM_ANSWER_REQUESTS_SQL = ANSWER_REQUESTS_SQL
+STREAM_IMPORT_FILES_SQL = LAKE_BATCH_MERGE_SQL

@@ -98,3 +98,8 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
