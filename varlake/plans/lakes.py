@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varlake.operators.layout import assert_layout, layout_check
 from varlake.plans.imports import ImportResult, import_vcfs
 from varlake.sources import fs
 from varlake.sources.lake import read_lakes
@@ -39,14 +40,20 @@ def status_path(spark: SparkSession, tables_dir: str) -> str:
     return fs.join(dataset_dir(spark, tables_dir), "status")
 
 
-def run_import(spark: SparkSession, tables_dir: str, now: str | None = None) -> ImportResult:
-    """Import all VCF lines of ``tables_dir`` into its lakes (replacing them)."""
+def run_import(spark: SparkSession, tables_dir: str, now: str | None = None, verify: bool = True) -> ImportResult:
+    """Import all VCF lines of ``tables_dir`` into its lakes (replacing them).
+
+    With ``verify`` the written lakes are checked against their layout rules
+    and the run fails if any row is misplaced, duplicated or unsorted.
+    """
     base = dataset_dir(spark, tables_dir)
     roots = catalog_roots(spark, tables_dir, base)
     staging = fs.join(base, "_staging", fs.run_id())
     lines = read_table(spark, tables_dir, "vcf_lines")
     result = import_vcfs(spark, lines, roots, fs.join(base, "status"), staging, now)
     fs.delete_own(spark, staging)
+    if verify:
+        assert_layout(layout_check(read_lakes(spark, roots), read_table(spark, tables_dir, "assemblies")))
     spark.createDataFrame([(result.update_date,)], "update_date string").coalesce(1).write.mode(
         "overwrite"
     ).text(fs.join(base, _IMPORTED))

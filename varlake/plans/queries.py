@@ -109,10 +109,16 @@ def request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("request_id", "kind", "chrom", "lo", "hi")
 
 
-def _answers(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def _answers(
+    spark: SparkSession,
+    tables_dir: str,
+    limit: int = DEFAULT_LIMIT,
+    kinds: tuple[str, ...] = ("point", "range"),
+    pages: bool = True,
+) -> DataFrame:
     lakes = L.lakes_of(spark, tables_dir)
     parsed = parse_requests(read_table(spark, tables_dir, "requests"))
-    return batch.answer_requests(lakes, parsed, _assemblies(spark, tables_dir), limit)
+    return batch.answer_requests(lakes, parsed, _assemblies(spark, tables_dir), limit, kinds, pages)
 
 
 def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +128,12 @@ def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request's outcome and status, without bodies."""
-    return _answers(spark, tables_dir).select("request_id", "status", "outcome")
+    return _answers(spark, tables_dir, pages=False).select("request_id", "status", "outcome")
 
 
 def batch_point_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All valid point requests of known assemblies with the entries found (or null)."""
-    answers = _answers(spark, tables_dir)
+    answers = _answers(spark, tables_dir, kinds=("point",))
     return answers.where((F.col("kind") == "point") & (F.col("outcome") != "unknown_assembly")).select(
         "request_id", "assembly", "chrom", F.col("lo").alias("pos"), "entries"
     )
@@ -135,7 +141,7 @@ def batch_point_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_range_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All valid range requests of known assemblies: match count and first 100 loci."""
-    answers = _answers(spark, tables_dir)
+    answers = _answers(spark, tables_dir, kinds=("range",))
     return answers.where((F.col("kind") == "range") & (F.col("outcome") != "unknown_assembly")).select(
         "request_id",
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
@@ -293,7 +299,7 @@ def top_requested_loci(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes and statuses per caller-named assembly over the whole request log."""
-    answers = _answers(spark, tables_dir).select("request_id", "status", "outcome")
+    answers = _answers(spark, tables_dir, pages=False).select("request_id", "status", "outcome")
     log = read_table(spark, tables_dir, "requests").select("request_id", "assembly", "received_at")
     return (
         log.join(answers, "request_id")

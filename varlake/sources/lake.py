@@ -18,6 +18,16 @@ from varlake.sources import fs
 LAKE_COLUMNS = ["assembly", "chrom", "pos_bucket", "pos", "entries"]
 
 
+def _writers(df: DataFrame) -> int:
+    """Number of write tasks: the session's shuffle partition count.
+
+    Given explicitly so that adaptive execution does not merge a small
+    shuffle into one task, which would then create every bucket's file on
+    its own.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_lake(loci: DataFrame, root: str) -> None:
     """Replace the lake at ``root`` with ``loci`` (chrom, pos_bucket, pos, entries).
 
@@ -29,7 +39,7 @@ def write_lake(loci: DataFrame, root: str) -> None:
     """
     (
         loci.select("chrom", "pos_bucket", "pos", "entries")
-        .repartitionByRange("chrom", "pos_bucket", "pos")
+        .repartitionByRange(_writers(loci), "chrom", "pos_bucket", "pos")
         .sortWithinPartitions("chrom", "pos_bucket", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -46,7 +56,7 @@ def merge_partitions(loci: DataFrame, root: str) -> None:
     """
     (
         loci.select("chrom", "pos_bucket", "pos", "entries")
-        .repartitionByRange("chrom", "pos_bucket", "pos")
+        .repartitionByRange(_writers(loci), "chrom", "pos_bucket", "pos")
         .sortWithinPartitions("chrom", "pos_bucket", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
