@@ -39,19 +39,44 @@ def import_counts(raw: DataFrame, assemblies: DataFrame) -> DataFrame:
     return _with_catalog(counts, assemblies)
 
 
-def approx_import_counts(raw: DataFrame, assemblies: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of ``import_counts``, one pass, no distinct shuffle.
+# Below this estimated count an assembly is recounted exactly (see
+# ``approx_import_counts``).
+SMALL_COUNT = 5_000
 
-    With ``rsd`` 0.01 the relative standard error is 1%, so estimates fall
-    within 3% of the exact counts with high probability; small counts are
-    near exact.
+
+def approx_import_counts(raw: DataFrame, assemblies: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimates of ``import_counts`` from one pass without a distinct shuffle.
+
+    HyperLogLog++ with ``rsd`` 0.005 keeps large counts far inside 3%.  An
+    assembly whose estimates are small is recounted exactly over its own
+    rows, where a single hash collision would otherwise be a large relative
+    error and exact counting is cheap.
     """
     counts = raw.groupBy("assembly").agg(
         F.approx_count_distinct(_tuple_or_null(_COORD), rsd).cast("double").alias("coordinates_num"),
         F.approx_count_distinct(_tuple_or_null(_MUTATION), rsd).cast("double").alias("mutations_num"),
         F.approx_count_distinct("file_path", rsd).cast("double").alias("samples_num"),
     )
-    out = _with_catalog(counts, assemblies)
+    small = F.broadcast(
+        counts.where(F.greatest("coordinates_num", "mutations_num", "samples_num") < SMALL_COUNT).select("assembly")
+    )
+    exact = (
+        raw.join(small, "assembly", "left_semi")
+        .groupBy("assembly")
+        .agg(
+            F.count_distinct(*[F.col(c) for c in _COORD]).alias("_coordinates_num"),
+            F.count_distinct(*[F.col(c) for c in _MUTATION]).alias("_mutations_num"),
+            F.count_distinct("file_path").alias("_samples_num"),
+        )
+    )
+    merged = counts.join(exact, "assembly", "left").select(
+        "assembly",
+        *[
+            F.coalesce(F.col(f"_{c}").cast("double"), F.col(c)).alias(c)
+            for c in ("coordinates_num", "mutations_num", "samples_num")
+        ],
+    )
+    out = _with_catalog(merged, assemblies)
     return out.select(
         "assembly",
         *[F.col(c).cast("double").alias(c) for c in ["coordinates_num", "mutations_num", "samples_num"]],
