@@ -18,6 +18,7 @@ Plan, in Spark terms:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +66,18 @@ def import_vcfs(
     assemblies = sorted(roots)
     loci = build_loci(lines, assemblies)
     loci.write.mode("overwrite").partitionBy("assembly").parquet(staging_dir)
-    for name in assemblies:
-        root = roots[name]
+
+    def publish(name: str) -> None:
         part = fs.join(staging_dir, f"assembly={name}")
         if fs.exists(spark, part):
             staged = spark.read.schema(LOCUS).parquet(part)
         else:
             staged = spark.createDataFrame([], LOCUS)
-        write_lake(staged, root)
+        write_lake(staged, roots[name])
+
+    # The lakes are independent outputs; their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(assemblies), 8))) as pool:
+        list(pool.map(publish, assemblies))
 
     raw = scan_vcf(lines).withColumn("assembly", assembly_of("file_path"))
     counts = import_counts(raw.where(F.col("assembly").isin(assemblies)), catalog_frame(spark, roots))

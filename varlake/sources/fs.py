@@ -103,3 +103,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the session a reliable checkpoint folder when it has none.
+
+    A folder set by the cluster is kept; otherwise one is made under the
+    shared workspace (the warehouse folder), never on a machine-local path.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(join(workspace(spark), "varlake-checkpoints"))
