@@ -18,19 +18,17 @@ Plan, in Spark terms:
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varlake.functions.columns import assembly_of
-from varlake.schema import LOCUS
 from varlake.operators.alleles import to_alleles, to_loci
 from varlake.operators.calls import in_catalog, to_calls
 from varlake.operators.status import import_counts, run_timestamp, stamp
 from varlake.sources import fs
-from varlake.sources.lake import write_lake
+from varlake.sources.lake import publish_staged
 from varlake.sources.status import check_status_path, write_status
 from varlake.sources.tables import catalog_frame
 from varlake.sources.vcf import scan_vcf
@@ -66,18 +64,7 @@ def import_vcfs(
     assemblies = sorted(roots)
     loci = build_loci(lines, assemblies)
     loci.write.mode("overwrite").partitionBy("assembly").parquet(staging_dir)
-
-    def publish(name: str) -> None:
-        part = fs.join(staging_dir, f"assembly={name}")
-        if fs.exists(spark, part):
-            staged = spark.read.schema(LOCUS).parquet(part)
-        else:
-            staged = spark.createDataFrame([], LOCUS)
-        write_lake(staged, roots[name])
-
-    # The lakes are independent outputs; their write jobs run side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(assemblies), 8))) as pool:
-        list(pool.map(publish, assemblies))
+    publish_staged(spark, staging_dir, roots, whole=True)
 
     raw = scan_vcf(lines).withColumn("assembly", assembly_of("file_path"))
     counts = import_counts(raw.where(F.col("assembly").isin(assemblies)), catalog_frame(spark, roots))

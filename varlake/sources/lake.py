@@ -102,3 +102,27 @@ def bucket_filter(chrom_token: str, lo: int, hi: int | None = None) -> Column:
     return (F.col("chrom") == canonical_chrom(F.lit(chrom_token))) & F.col("pos_bucket").between(
         pos_bucket(F.lit(lo)), pos_bucket(F.lit(hi))
     )
+
+
+def publish_staged(spark: SparkSession, staging_dir: str, roots: dict[str, str], whole: bool) -> None:
+    """Write each assembly's rows of a staging table (partitioned by assembly) to its lake.
+
+    ``whole`` replaces each lake entirely; otherwise only the partitions
+    present in the staging table are replaced.  The lakes are independent
+    outputs, so their write jobs run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def publish(name: str) -> None:
+        part = fs.join(staging_dir, f"assembly={name}")
+        if fs.exists(spark, part):
+            staged = spark.read.schema(LOCUS).parquet(part)
+        elif whole:
+            staged = spark.createDataFrame([], LOCUS)
+        else:
+            return
+        (write_lake if whole else merge_partitions)(staged, roots[name])
+
+    names = sorted(roots)
+    with ThreadPoolExecutor(max_workers=max(1, min(len(names), 8))) as pool:
+        list(pool.map(publish, names))

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varlake.operators.merge import alleles_of_lines, merged_partitions
-from varlake.schema import LOCUS
 from varlake.sources import fs
-from varlake.sources.lake import merge_partitions, read_lakes
+from varlake.sources.lake import publish_staged, read_lakes
 
 
 def merge_files_batch(
@@ -29,10 +28,7 @@ def merge_files_batch(
     merged = merged_partitions(read_lakes(spark, roots), new)
     staging = fs.join(work_dir, "_staging", fs.run_id())
     merged.write.mode("overwrite").partitionBy("assembly").parquet(staging)
-    for name in sorted(roots):
-        part = fs.join(staging, f"assembly={name}")
-        if fs.exists(spark, part):
-            merge_partitions(spark.read.schema(LOCUS).parquet(part), roots[name])
+    publish_staged(spark, staging, roots, whole=False)
     fs.delete_own(spark, staging)
 
 
