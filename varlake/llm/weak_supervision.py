@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from varlake.llm.common import saved
 from varlake.llm.measures import with_measures
@@ -146,6 +147,10 @@ def _verdict(measured: DataFrame, model: VoteModel) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with their own columns."""
-    model = fit(with_measures(docs.select("doc_id", "text")))
+    model = fit(saved(with_measures(docs.select("doc_id", "text")).drop("doc_id", "text")))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
-    return _verdict(with_measures(row), model).where("kept").select("row.*")
+    judged = _verdict(with_measures(row), model)
+    # A filter would be moved below the measures and repeat them for every
+    # mention; a generator of no or one row stays where it is.
+    none = F.array().cast(T.ArrayType(row.schema["row"].dataType))
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row")).otherwise(none)))
