@@ -204,11 +204,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     one document.
 
     Texts with the same words are joined first, by digest.  Of the others,
-    those that share a band's key are candidates, but pairs inside a bucket
-    aren't all emitted.  First, every member is compared with one leader:
-    the one that collides most over all bands, as the original of many edited
-    copies does.  Members that this leaves outside the leader's class are
-    then compared with the rest of the bucket, so no link is missed.
+    those that share a band's key are candidates, but the pairs of a bucket
+    aren't emitted, which would grow with the square of its size.  Every
+    member is compared with one leader: the one that collides most over all
+    bands, as the original of many edited copies does.  Members that this
+    leaves outside the leader's class are put into finer buckets, by keys of
+    two bands and without the first leaders, and compared with the leader of
+    each: so copies of an edited copy find it.
     """
     signed = saved(sign(docs))
     worded = signed.where("size > 0 and doc_id is not null")
@@ -216,8 +218,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     bands = first.select("doc", "bag.size", F.posexplode("bag.bands").alias("band", "key"))
     counts = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     bucket = saved(bands.join(counts, ["band", "key"]))
-    degree = bucket.groupBy("doc").agg(F.sum("n").alias("degree"))
-    bucket = saved(bucket.join(degree, "doc").select("band", "key", "doc", "size", "degree"))
+    bucket = saved(_with_degree(bucket))
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size")), F.struct(-F.col("degree"), "doc"))
     led = bucket.join(bucket.groupBy("band", "key").agg(chief.alias("chief")), ["band", "key"]).select(
         "band", "key", "doc", "size", "chief.leader", "chief.leader_size"
@@ -225,19 +226,28 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     stars = _pairs(led.where("doc != leader"), "doc", "leader", "size", "leader_size", similarity)
     links = saved(similar(stars, docs, similarity))
 
-    # What the leaders left apart.
-    root = components(links)
-    placed = saved(
-        led.join(root.withColumnRenamed("node", "doc").withColumnRenamed("root", "doc_root"), "doc", "left")
-        .join(root.withColumnRenamed("node", "leader").withColumnRenamed("root", "leader_root"), "leader", "left")
-        .select("band", "key", "doc", "size", "leader", F.coalesce("doc_root", "doc").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root"))
+    # Members left outside their leader's class meet leaders of their own.
+    root = saved(components(links))
+    apart = (
+        led.join(root.toDF("doc", "doc_root"), "doc", "left")
+        .join(root.toDF("leader", "leader_root"), "leader", "left")
+        .groupBy("band", "key")
+        .agg(F.max(F.coalesce("doc_root", "doc") != F.coalesce("leader_root", "leader")).alias("apart"))
+        .where("apart")
     )
-    apart = placed.where("root != leader_root").select(
-        "band", "key", F.col("doc").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root")
+    again = led.where("doc != leader").join(apart, ["band", "key"], "left_semi").select("doc").distinct()
+    longer = F.array(
+        *[F.xxhash64(F.lit(step), F.lit(i), F.get("bag.bands", F.lit(i)), F.get("bag.bands", F.lit((i + step) % BANDS))) for step in (1, 2, 3) for i in range(BANDS)]
     )
-    rest = placed.where("doc != leader").join(apart, ["band", "key"]).where("root != other_root and (root = leader_root or doc < other)")
-    more = _pairs(rest, "doc", "other", "size", "other_size", similarity)
-    links = links.union(similar(more, docs, similarity))
+    fine = (
+        first.join(again, "doc", "left_semi")
+        .join(root.toDF("doc", "root"), "doc", "left")
+        .select("doc", "bag.size", F.coalesce("root", "doc").alias("root"), F.explode(longer).alias("key"))
+    )
+    fine = saved(_with_degree(fine.join(fine.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")))
+    chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("root").alias("leader_root")), F.struct(-F.col("degree"), "doc"))
+    rest = fine.join(fine.groupBy("key").agg(chief.alias("chief")), "key").select("doc", "size", "root", "chief.*").where("root != leader_root")
+    links = links.union(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity))
 
     doc_class = components(links).select(F.col("node").alias("doc"), F.col("root").alias("class"))
     by_copy = first.select("copy", "doc").join(doc_class, "doc", "left").select("copy", F.coalesce("class", "doc").alias("class"))
@@ -253,6 +263,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
 
 
+def _with_degree(bucket: DataFrame) -> DataFrame:
+    """How many others each document collides with, over all its buckets of ``n``."""
+    return bucket.join(bucket.groupBy("doc").agg(F.sum("n").alias("degree")), "doc")
+
+
 def _pairs(rows: DataFrame, a: str, b: str, size_a: str, size_b: str, similarity: float) -> DataFrame:
     """Distinct unordered pairs; bags whose sizes differ too much can't reach the similarity."""
     fits = F.least(size_a, size_b) >= F.greatest(size_a, size_b) * F.lit(similarity)
