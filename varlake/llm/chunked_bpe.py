@@ -91,17 +91,13 @@ class ChunkEncoder:
         return [self._joined(t, chunks) for t, chunks in zip(texts, split)]
 
     def _remember(self, new: set[bytes]) -> None:
-        parts = []
         for raw in new:
             text = raw.decode()
             at = inner_words(text)
             if at is None:
                 self.chunks[raw] = (text, None, "")
             else:
-                parts.append((raw, text[: at[0]], text[at[0] : at[1]], text[at[1] :]))
-        self.words.learn([middle for _, _, middle, _ in parts])
-        for raw, head, middle, tail in parts:
-            self.chunks[raw] = (head, self.words.encode(middle), tail)
+                self.chunks[raw] = (text[: at[0]], self.words.encode(text[at[0] : at[1]]), text[at[1] :])
 
     def _joined(self, text: str, chunks: list[bytes]) -> bytes:
         if any(s in text for s in self.words.special):  # a special token may span a cut

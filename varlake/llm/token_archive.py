@@ -50,7 +50,6 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     sample = docs.where(F.length("text") > 0).sample(share, seed=7).limit(SAMPLE_DOCS)
     rows = [r[0] for r in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()]
     encoder = WordEncoder(definition)
-    encoder.learn(rows)
     arrays = [serialized(encoder, t, end_id) for t in rows]
     if not arrays:
         return b""
@@ -87,7 +86,6 @@ def write_archive(docs: DataFrame, path: str, definition: str, end_id: int) -> N
         for batch in batches:
             rows, ids, part = texts(batch), batch.column(0).to_pylist(), batch.column(2)
             for a, b in runs([len(t) for t in rows], BLOCK_CHARS):
-                encoder.learn(rows[a:b])
                 frames, counts = [], []
                 for t in rows[a:b]:
                     array = serialized(encoder, t, end_id)

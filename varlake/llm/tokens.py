@@ -18,9 +18,10 @@ from tokenizers import Tokenizer
 
 from varlake.llm.common import worker_memory
 
-# New words wait for the tokenizer in one call; the memory is dropped at this
-# many entries, which bounds a worker at roughly 150 MB.
-REMEMBERED = 500_000
+# The memory is dropped at this many words, which bounds it at roughly 300 MB a
+# worker; longer words aren't kept.
+REMEMBERED = 1_000_000
+LONGEST_KEPT = 64
 
 # A run of marks at the end of a word always forms a word of its own.
 MARKS = string.punctuation
@@ -43,6 +44,21 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+class Words(dict):
+    """Ids of words, each standing for itself with a blank before it."""
+
+    def __init__(self, encoder: WordEncoder):
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise KeyError(word)  # can't be cut from what follows
+        ids = self.encoder.part(" " + word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian id arrays, word by word."""
 
@@ -55,7 +71,7 @@ class WordEncoder:
         self.special = [t.content for t in added.values()]
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes | None] = {}  # a word with its leading blank left out
+        self.known = Words(self)
         self.stems: dict[str, bytes] = {}
         letters = byte_alphabet()
         self.spelling = {b: c for c, b in letters.items()}
@@ -76,30 +92,20 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of ``texts`` that are new."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.stems.clear()
-        new = set()
-        for t in texts:
-            new.update(t.split(" "))
-        new.difference_update(self.known)
-        other = []
-        for w in new:
-            if not w or w[-1].isspace() or len(w) > 64:
-                self.known[w] = None  # can't be cut from what follows, or not worth keeping
-                continue
-            ids = self._letters(" ", w)
-            if ids is None and w.count("\n") == 1 and w[0] != "\n":
-                before, after = w.split("\n")
-                parts = self._letters(" ", before), self._letters("", after)
+    def part(self, text: str) -> bytes:
+        """Ids of a part that begins and ends where texts may be cut."""
+        if not text:
+            return b""
+        lead, word = (" ", text[1:]) if text[0] == " " else ("", text)
+        if len(word) <= LONGEST_KEPT:
+            ids = self._letters(lead, word)
+            if ids is None and word.count("\n") == 1 and word[0] != "\n":
+                before, after = word.split("\n")
+                parts = self._letters(lead, before), self._letters("", after)
                 ids = None if None in parts else parts[0] + self._kept("\n") + parts[1]
-            if ids is None:
-                other.append(w)
-            else:
-                self.known[w] = ids
-        self.known.update(zip(other, self._direct([" " + w for w in other])))
+            if ids is not None:
+                return ids
+        return self._direct([text])[0]
 
     def _letters(self, lead: str, word: str) -> bytes | None:
         """Ids of a word of letters and perhaps marks at its end; None for any other."""
@@ -121,36 +127,27 @@ class WordEncoder:
         return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], dtype=self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of ``text``, whose words ``learn`` has seen or not."""
+        """Ids of a whole text, as the tokenizer gives them."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.stems.clear()
         if any(s in text for s in self.special):
             return self._direct([text])[0]
         first, *rest = text.split(" ")
-        if first and first[-1].isspace():
-            return self._direct([text])[0]
-        try:
-            return b"".join([self._word(first), *map(self.known.__getitem__, rest)])
-        except (KeyError, TypeError):
-            return self._careful(first, rest)
-
-    def _careful(self, first: str, rest: list[str]) -> bytes:
-        """As ``encode``, for texts with runs of white space or very long words."""
-        out: list[bytes] = []
-        waiting = first
+        if not rest or not first or not first[-1].isspace():
+            try:
+                return b"".join([self.part(first), *map(self.known.__getitem__, rest)])
+            except KeyError:
+                pass
+        # White space in runs: cut only where a blank follows another character.
+        out, waiting = [], first
         for w in rest:
             if waiting and not waiting[-1].isspace():
-                out.append(self._word(waiting))
+                out.append(self.part(waiting))
                 waiting = " " + w
             else:
                 waiting += " " + w
-        out.append(self._word(waiting))
-        return b"".join(out)
-
-    def _word(self, part: str) -> bytes:
-        if not part:
-            return b""
-        lead, word = (" ", part[1:]) if part[0] == " " else ("", part)
-        ids = self._letters(lead, word) if len(word) <= 64 else None
-        return self._direct([part])[0] if ids is None else ids
+        return b"".join([*out, self.part(waiting)])
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, special tokens included."""
