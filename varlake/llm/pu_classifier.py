@@ -28,24 +28,25 @@ STEPS = 600
 RATE = 0.05
 PENALTY = 1e-4
 
-# Shares of a text's form, each with the value from which more makes no difference.
-FEATURES = {
-    "symbols": (share("n_symbols"), 0.5),
-    "other_than_letters": (1 - share("n_letters", "word_chars"), 0.5),
-    "repeats": (share("n_repeat_words"), 0.5),
-    "same_words": (1 - share("n_distinct"), 1.0),
-    "duplicate_lines": (share("n_dup_lines"), 0.1),
-    "capitals": (share("n_upper", "word_chars"), 0.5),
-    "shouting": (share("n_shouts"), 0.5),
-    "digits": (share("n_digits", "word_chars"), 0.5),
-    "sentence_ends": (share("n_ends"), 0.5),
-    "word_length": (share("word_chars"), 20.0),
-}
+def shares() -> dict[str, tuple[Column, float]]:
+    """Shares of a text's form, each with the value from which more makes no difference."""
+    return {
+        "symbols": (share("n_symbols"), 0.5),
+        "other_than_letters": (1 - share("n_letters", "word_chars"), 0.5),
+        "repeats": (share("n_repeat_words"), 0.5),
+        "same_words": (1 - share("n_distinct"), 1.0),
+        "duplicate_lines": (share("n_dup_lines"), 0.1),
+        "capitals": (share("n_upper", "word_chars"), 0.5),
+        "shouting": (share("n_shouts"), 0.5),
+        "digits": (share("n_digits", "word_chars"), 0.5),
+        "sentence_ends": (share("n_ends"), 0.5),
+        "word_length": (share("word_chars"), 20.0),
+    }
 
 
 def features() -> list[Column]:
     """Each share and its square, between 0 and 1, so that an excess counts more than a trace."""
-    scaled = [F.least(F.greatest(value / top, F.lit(0.0)), F.lit(1.0)) for value, top in FEATURES.values()]
+    scaled = [F.least(F.greatest(value / top, F.lit(0.0)), F.lit(1.0)) for value, top in shares().values()]
     return scaled + [x * x for x in scaled]
 
 

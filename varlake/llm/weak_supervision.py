@@ -35,18 +35,19 @@ def share(part: str, whole: str = "n_words") -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-# Each of these rules votes for bad when its share is beyond the bound.
-BAD_SIGNS = {
-    "symbols": (share("n_symbols"), 0.2),
-    "few_letters": (1 - share("n_letters", "word_chars") - share("n_digits", "word_chars"), 0.2),
-    "repeats": (share("n_repeat_words"), 0.1),
-    "few_distinct_words": (1 - share("n_distinct"), 0.8),
-    "duplicate_lines": (share("n_dup_lines"), 0.02),
-    "capitals": (share("n_upper", "word_chars"), 0.3),
-    "shouting": (share("n_shouts"), 0.1),
-    "digits": (share("n_digits", "word_chars"), 0.6),
-    "long_words": (share("word_chars"), 15.0),
-}
+def bad_signs() -> dict[str, tuple[Column, float]]:
+    """Rules that vote for bad when their share is beyond the bound."""
+    return {
+        "symbols": (share("n_symbols"), 0.2),
+        "few_letters": (1 - share("n_letters", "word_chars") - share("n_digits", "word_chars"), 0.2),
+        "repeats": (share("n_repeat_words"), 0.1),
+        "few_distinct_words": (1 - share("n_distinct"), 0.8),
+        "duplicate_lines": (share("n_dup_lines"), 0.02),
+        "capitals": (share("n_upper", "word_chars"), 0.3),
+        "shouting": (share("n_shouts"), 0.1),
+        "digits": (share("n_digits", "word_chars"), 0.6),
+        "long_words": (share("word_chars"), 15.0),
+    }
 
 
 def votes() -> dict[str, Column]:
@@ -55,7 +56,7 @@ def votes() -> dict[str, Column]:
     One rule votes for good: most characters are letters, few are capitals,
     and sentences end at a usual rate.
     """
-    bad = {name: F.when(value > bound, -1).otherwise(0) for name, (value, bound) in BAD_SIGNS.items()}
+    bad = {name: F.when(value > bound, -1).otherwise(0) for name, (value, bound) in bad_signs().items()}
     prose = (
         (share("n_letters", "word_chars") > 0.9)
         & (share("n_upper", "word_chars") < 0.15)
