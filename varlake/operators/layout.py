@@ -41,53 +41,30 @@ def bucket_density(calls: DataFrame) -> DataFrame:
     return out.select(*BUCKET_KEY, "loci", "alleles", "calls", "samples", "max_carriers")
 
 
-# Below this estimated size a group is recounted exactly: a single hash
-# collision among a handful of values is already a large relative error,
-# and such groups hold too little data for exact counting to cost much.
-SMALL_GROUP = 5_000
 
+# Sketch size, as a power of two: exact for small groups, and within about 2%
+# for any other.
+SKETCH_BITS = 14
 
-def approx_bucket_density(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
+
+def sketched(value: F.Column) -> F.Column:
+    """Estimated number of distinct values, nulls left out."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)).cast("double")
+
+
+def approx_bucket_density(calls: DataFrame) -> DataFrame:
     """Estimates of loci, alleles and samples per partition; exact calls.
 
-    Every bucket gets HyperLogLog++ sketches in one aggregation (fixed-size
-    state per bucket, no distinct shuffle).  With ``rsd`` 0.01 a large
-    bucket's estimates stay well within 5%.  Buckets whose estimates are
-    small are then recounted exactly, restricted to their own rows, so the
-    expensive distinct shuffle never touches a large bucket.
+    One aggregation keeps a sketch of fixed size for each count and bucket,
+    whatever the bucket holds, so no distinct values are shuffled.
     """
-    est = calls.groupBy(*BUCKET_KEY).agg(
-        (
-            F.approx_count_distinct("pos", rsd) + F.max(F.when(F.col("pos").isNull(), 1).otherwise(0))
-        ).cast("double").alias("loci"),
-        F.approx_count_distinct(F.struct("pos", "ref", "alt"), rsd).cast("double").alias("alleles"),
-        F.approx_count_distinct("sample_id", rsd).cast("double").alias("samples"),
+    allele = ("pos", "ref", "alt")
+    return calls.groupBy(*BUCKET_KEY).agg(
+        (sketched(F.col("pos")) + F.max(F.when(F.col("pos").isNull(), 1).otherwise(0))).alias("loci"),
+        sketched(F.xxhash64(*allele, *[F.col(c).isNull() for c in allele])).alias("alleles"),
+        sketched(F.col("sample_id")).alias("samples"),
         F.count("*").alias("calls"),
     )
-    # Not broadcast by hand: odd contigs make the bucket count unbounded, so
-    # adaptive execution decides from the actual size.
-    small = est.where(F.greatest("loci", "alleles", "samples") < SMALL_GROUP).select(
-        *[F.col(k).alias(f"_s_{k}") for k in BUCKET_KEY]
-    )
-    cond = None
-    for k in BUCKET_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        cond = c if cond is None else cond & c
-    exact = (
-        calls.join(small, cond, "left_semi")
-        .groupBy(*BUCKET_KEY)
-        .agg(
-            (F.count_distinct("pos") + F.max(F.when(F.col("pos").isNull(), 1).otherwise(0))).alias("_loci"),
-            F.count_distinct(F.struct("pos", "ref", "alt")).alias("_alleles"),
-            F.count_distinct("sample_id").alias("_samples"),
-        )
-    )
-    out = _null_safe_join(est, exact, BUCKET_KEY)
-    return out.select(
-        *BUCKET_KEY,
-        *[F.coalesce(F.col(f"_{c}").cast("double"), F.col(c)).alias(c) for c in ("loci", "alleles", "samples")],
-        "calls",
-    )
 
 
 def _strictly_ascending(arr: F.Column) -> F.Column:

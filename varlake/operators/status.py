@@ -13,16 +13,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varlake.operators.layout import sketched
+
 _COORD = ["contig", "pos_text"]
 _MUTATION = ["contig", "pos_text", "ref", "alt"]
 
 
-def _tuple_or_null(cols: list[str]) -> F.Column:
-    """The tuple as a struct, or null when any member is null."""
+def _hash_or_null(cols: list[str]) -> F.Column:
+    """A hash of the tuple, or null when any member is null."""
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    return F.when(present, F.struct(*[F.col(c) for c in cols]))
+    return F.when(present, F.xxhash64(*cols))
 
 
 def import_counts(raw: DataFrame, assemblies: DataFrame) -> DataFrame:
@@ -39,44 +41,14 @@ def import_counts(raw: DataFrame, assemblies: DataFrame) -> DataFrame:
     return _with_catalog(counts, assemblies)
 
 
-# Below this estimated count an assembly is recounted exactly (see
-# ``approx_import_counts``).
-SMALL_COUNT = 5_000
-
-
-def approx_import_counts(raw: DataFrame, assemblies: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimates of ``import_counts`` from one pass without a distinct shuffle.
-
-    HyperLogLog++ with ``rsd`` 0.005 keeps large counts far inside 3%.  An
-    assembly whose estimates are small is recounted exactly over its own
-    rows, where a single hash collision would otherwise be a large relative
-    error and exact counting is cheap.
-    """
+def approx_import_counts(raw: DataFrame, assemblies: DataFrame) -> DataFrame:
+    """Estimates of ``import_counts`` from one pass with a fixed-size sketch per count."""
     counts = raw.groupBy("assembly").agg(
-        F.approx_count_distinct(_tuple_or_null(_COORD), rsd).cast("double").alias("coordinates_num"),
-        F.approx_count_distinct(_tuple_or_null(_MUTATION), rsd).cast("double").alias("mutations_num"),
-        F.approx_count_distinct("file_path", rsd).cast("double").alias("samples_num"),
-    )
-    small = F.broadcast(
-        counts.where(F.greatest("coordinates_num", "mutations_num", "samples_num") < SMALL_COUNT).select("assembly")
-    )
-    exact = (
-        raw.join(small, "assembly", "left_semi")
-        .groupBy("assembly")
-        .agg(
-            F.count_distinct(*[F.col(c) for c in _COORD]).alias("_coordinates_num"),
-            F.count_distinct(*[F.col(c) for c in _MUTATION]).alias("_mutations_num"),
-            F.count_distinct("file_path").alias("_samples_num"),
-        )
-    )
-    merged = counts.join(exact, "assembly", "left").select(
-        "assembly",
-        *[
-            F.coalesce(F.col(f"_{c}").cast("double"), F.col(c)).alias(c)
-            for c in ("coordinates_num", "mutations_num", "samples_num")
-        ],
+        sketched(_hash_or_null(_COORD)).alias("coordinates_num"),
+        sketched(_hash_or_null(_MUTATION)).alias("mutations_num"),
+        sketched(F.col("file_path")).alias("samples_num"),
     )
-    out = _with_catalog(merged, assemblies)
+    out = _with_catalog(counts, assemblies)
     return out.select(
         "assembly",
         *[F.col(c).cast("double").alias(c) for c in ["coordinates_num", "mutations_num", "samples_num"]],

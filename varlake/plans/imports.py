@@ -47,6 +47,18 @@ def build_loci(lines: DataFrame, assemblies: list[str]) -> DataFrame:
     return to_loci(to_alleles(calls))
 
 
+def log_status(
+    spark: SparkSession, lines: DataFrame, roots: dict[str, str], status_path: str, now: str | None = None
+) -> str:
+    """Count the raw input of every assembly, append the status rows and return their time."""
+    check_status_path(spark, status_path, list(roots.values()))
+    raw = scan_vcf(lines).withColumn("assembly", assembly_of("file_path"))
+    counts = import_counts(raw.where(F.col("assembly").isin(sorted(roots))), catalog_frame(spark, roots))
+    update_date = now or run_timestamp()
+    write_status(stamp(counts, update_date), status_path)
+    return update_date
+
+
 def import_vcfs(
     spark: SparkSession,
     lines: DataFrame,
@@ -66,8 +78,5 @@ def import_vcfs(
     loci.write.mode("overwrite").partitionBy("assembly").parquet(staging_dir)
     publish_staged(spark, staging_dir, roots, whole=True)
 
-    raw = scan_vcf(lines).withColumn("assembly", assembly_of("file_path"))
-    counts = import_counts(raw.where(F.col("assembly").isin(assemblies)), catalog_frame(spark, roots))
-    update_date = now or run_timestamp()
-    write_status(stamp(counts, update_date), status_path)
+    update_date = log_status(spark, lines, roots, status_path, now)
     return ImportResult(roots=dict(roots), status_path=status_path, update_date=update_date)

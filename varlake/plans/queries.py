@@ -19,6 +19,7 @@ from varlake.operators.alleles import to_alleles
 from varlake.operators.calls import CALL_COLUMNS, in_catalog, to_calls
 from varlake.operators.requests import late_requests, parse_requests, request_keys, top_requested_points
 from varlake.plans import lakes as L
+from varlake.plans.imports import log_status
 from varlake.schema import DEFAULT_LIMIT, QUARANTINE
 from varlake.sources.lake import read_lakes
 from varlake.sources.status import read_status
@@ -70,11 +71,12 @@ def import_vcf_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the import and return the status rows it appended to the status log."""
-    result = L.run_import(spark, tables_dir)
+    """Count the input of an import and log it, leaving the lakes alone; return the rows logged."""
+    path = L.status_path(spark, tables_dir)
+    logged_at = log_status(spark, _lines(spark, tables_dir), L.catalog_roots(spark, tables_dir), path)
     return (
-        read_status(spark, result.status_path)
-        .where(F.col("update_date") == F.lit(result.update_date))
+        read_status(spark, path)
+        .where(F.col("update_date") == F.lit(logged_at))
         .select("assembly", "coordinates_num", "mutations_num", "samples_num", "update_date")
     )
 
@@ -274,7 +276,7 @@ def import_status_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = scan_vcf(_lines(spark, tables_dir)).withColumn("assembly", assembly_of("file_path"))
     names = _assemblies(spark, tables_dir)
     return status_ops.approx_import_counts(
-        raw.where(F.col("assembly").isin(names)), read_table(spark, tables_dir, "assemblies"), rsd=0.005
+        raw.where(F.col("assembly").isin(names)), read_table(spark, tables_dir, "assemblies")
     )
 
 
@@ -351,11 +353,7 @@ def batch_locus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_dir(spark: SparkSession, tables_dir: str, job: str, table: str) -> str:
-    from varlake.sources import fs
-    from varlake.sources.tables import table_path
-
-    sig = fs.signature(spark, [table_path(tables_dir, table)])
-    return fs.join(L.dataset_dir(spark, tables_dir), f"{job}-{sig}")
+    return L.continuing_dir(spark, tables_dir, job, [table])
 
 
 def stream_import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,7 +363,7 @@ def stream_import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from varlake.streaming.sources import stream_table
 
     base = _stream_dir(spark, tables_dir, "stream-files", "vcf_files")
-    roots = L.catalog_roots(spark, tables_dir, base)
+    roots = L.own_roots(spark, tables_dir, base)
     query = start_file_import(
         spark,
         stream_table(spark, tables_dir, "vcf_files"),

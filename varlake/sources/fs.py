@@ -30,11 +30,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def signature(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the names, sizes and modification times under ``paths``.
-
-    Used to tell whether a derived table is still current for its inputs.
-    """
+def listing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Name, size and modification time of every file under ``paths``."""
     parts = []
     for path in paths:
         fs, hpath = _path(spark, path)
@@ -45,7 +42,15 @@ def signature(spark: SparkSession, paths: list[str]) -> str:
         while files.hasNext():
             st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    return sorted(parts)
+
+
+def signature(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths``.
+
+    Used to tell whether a derived table is still current for its inputs.
+    """
+    return hashlib.sha1("\n".join(listing(spark, paths)).encode()).hexdigest()[:16]
 
 
 def is_within(spark: SparkSession, inner: str, outer: str) -> bool:

@@ -15,6 +15,7 @@ from varlake.functions.columns import canonical_chrom, pos_bucket
 from varlake.schema import LOCUS
 from varlake.sources import fs
 
+LOCUS_SQL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOCUS)
 LAKE_COLUMNS = ["assembly", "chrom", "pos_bucket", "pos", "entries"]
 
 
@@ -113,15 +114,15 @@ def publish_staged(spark: SparkSession, staging_dir: str, roots: dict[str, str],
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    staged = spark.read.schema(f"assembly string, {LOCUS_SQL}").parquet(staging_dir)
+
     def publish(name: str) -> None:
-        part = fs.join(staging_dir, f"assembly={name}")
-        if fs.exists(spark, part):
-            staged = spark.read.schema(LOCUS).parquet(part)
-        elif whole:
-            staged = spark.createDataFrame([], LOCUS)
-        else:
-            return
-        (write_lake if whole else merge_partitions)(staged, roots[name])
+        # By value, not by folder: names are escaped in folder names.
+        rows = staged.where(F.col("assembly") == name).drop("assembly")
+        if whole:
+            write_lake(rows, roots[name])
+        elif not rows.isEmpty():
+            merge_partitions(rows, roots[name])
 
     names = sorted(roots)
     with ThreadPoolExecutor(max_workers=max(1, min(len(names), 8))) as pool:

@@ -15,11 +15,6 @@ TABLE_SCHEMAS = {
     "assemblies": S.ASSEMBLIES,
 }
 
-# The assembly catalog names one lake per assembly; it is configuration, not
-# data, and is read on the driver.  Refuse anything that is clearly not a
-# catalog rather than pull a large table through the driver.
-MAX_CATALOG_ROWS = 10_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return fs.join(tables_dir, f"{name}.parquet")
@@ -36,11 +31,8 @@ def load_catalog(assemblies: DataFrame) -> dict[str, str]:
     rows = (
         assemblies.where(F.col("assembly").isNotNull() & F.col("lake_root").isNotNull())
         .select("assembly", "lake_root")
-        .limit(MAX_CATALOG_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"assembly catalog has more than {MAX_CATALOG_ROWS} rows")
     catalog: dict[str, str] = {}
     for r in rows:
         if r.assembly in catalog and catalog[r.assembly] != r.lake_root:
