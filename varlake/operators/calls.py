@@ -29,16 +29,17 @@ CALL_COLUMNS = [
 ]
 
 
-def to_calls(raw: DataFrame) -> DataFrame:
+def to_calls(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed call per raw data line (repeats kept).
 
     The sample comes from the file name and the assembly from its folder;
     the contig is folded at its first '_'; POS becomes a 32-bit int or null;
     REF and ALT are kept exactly (``A,C`` is one allele); a call is hom only
-    when its sample field starts with ``1/1``.
+    when its sample field starts with ``1/1``.  ``keep`` names further columns to pass on.
     """
     return raw.select(
         "file_path",
+        *keep,
         sample_id("file_path").alias("sample_id"),
         assembly_of("file_path").alias("assembly"),
         "contig",
@@ -49,6 +50,7 @@ def to_calls(raw: DataFrame) -> DataFrame:
         "sample_field",
     ).select(
         "file_path",
+        *keep,
         "sample_id",
         "assembly",
         "contig",

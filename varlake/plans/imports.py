@@ -31,7 +31,7 @@ from varlake.sources import fs
 from varlake.sources.lake import publish_staged
 from varlake.sources.status import check_status_path, write_status
 from varlake.sources.tables import catalog_frame
-from varlake.sources.vcf import scan_vcf
+from varlake.sources.vcf import read_vcf_text, scan_vcf
 
 
 @dataclass
@@ -59,6 +59,13 @@ def log_status(
     return update_date
 
 
+def import_files(
+    spark: SparkSession, path: str, roots: dict[str, str], status_path: str, staging_dir: str, now: str | None = None
+) -> ImportResult:
+    """As ``import_vcfs``, from VCF files: ``path`` is a file, a folder or a glob, plain or gzip."""
+    return import_vcfs(spark, read_vcf_text(spark, path), roots, status_path, staging_dir, now)
+
+
 def import_vcfs(
     spark: SparkSession,
     lines: DataFrame,

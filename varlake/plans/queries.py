@@ -218,6 +218,17 @@ def allele_carrier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.carrier_counts(to_alleles(calls), calls)
 
 
+def sample_allele_counts_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alleles carried per sample and lake partition, with their share of the sample's total."""
+    return cohort.sample_buckets(_alleles(spark, tables_dir))
+
+
+def annotate_vcf_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data line with how many other samples of its assembly carry the same allele."""
+    calls = to_calls(scan_vcf(_lines(spark, tables_dir), keep=("line",)), keep=("line",))
+    return cohort.annotate_lines(in_catalog(calls, _assemblies(spark, tables_dir)))
+
+
 def private_alleles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample, the alleles no other sample of its assembly carries."""
     return cohort.private_counts(_alleles(spark, tables_dir))

@@ -36,16 +36,17 @@ def read_vcf_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_vcf(lines: DataFrame) -> DataFrame:
+def scan_vcf(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines split into ``file_path`` plus the ten VCF text columns.
 
     Header lines (``#`` anywhere in a file) and blank or white-space-only
     lines are dropped; repeats are kept.  Fields beyond the tenth are
     ignored, and a missing or empty field is null.  A trailing carriage
-    return stays in the last kept field.
+    return stays in the last kept field.  ``keep`` names further columns to pass on.
     """
     fields = F.split(F.col("line"), "\t")
     return lines.where(is_data_line("line")).select(
         "file_path",
+        *keep,
         *[tab_field(fields, i).alias(name) for i, name in enumerate(VCF_FIELDS)],
     )
