@@ -117,10 +117,11 @@ def _answers(
     limit: int = DEFAULT_LIMIT,
     kinds: tuple[str, ...] = ("point", "range"),
     pages: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     lakes = L.lakes_of(spark, tables_dir)
     parsed = parse_requests(read_table(spark, tables_dir, "requests"))
-    return batch.answer_requests(lakes, parsed, _assemblies(spark, tables_dir), limit, kinds, pages)
+    return batch.answer_requests(lakes, parsed, _assemblies(spark, tables_dir), limit, kinds, pages, keep)
 
 
 def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,10 +313,8 @@ def top_requested_loci(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes and statuses per caller-named assembly over the whole request log."""
-    answers = _answers(spark, tables_dir, pages=False).select("request_id", "status", "outcome")
-    log = read_table(spark, tables_dir, "requests").select("request_id", "assembly", "received_at")
     return (
-        log.join(answers, "request_id")
+        _answers(spark, tables_dir, pages=False, keep=("received_at",))
         .groupBy("assembly", "outcome")
         .agg(
             F.first("status").alias("status"),
