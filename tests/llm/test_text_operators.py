@@ -63,6 +63,15 @@ def test_repeated_passage_stays_at_its_first_place(spark):
     assert Counter((r.doc_id, r.text) for r in odd) == Counter(ODD)
 
 
+def test_repeated_sentence_as_long_as_a_passage_is_removed(spark):
+    long = prose(7, 40).replace(".", "")
+    rows = [(1, long), (2, long), (3, f"{prose(8, 54)} {long}.\n{prose(9)}"), (4, f"{prose(10, 54)} {long}.\n{prose(11)}"), (5, "a b c."), (6, "a b c.")]
+    found = {r.doc_id: r for r in sentence_spans.without_repeats(docs(spark, rows)).collect()}
+    assert (found[1].text, found[2].text, found[3].text) == (long, "", rows[2][1])
+    assert long not in found[4].text and found[4].text.endswith(prose(11))
+    assert found[5].text == found[6].text == "a b c."
+
+
 def test_measures_count_repeated_words(spark):
     text = "a b c d e f a b c d e g\nx y\nx y\n#$"
     row = with_measures(docs(spark, [(1, text)])).first()

@@ -4,7 +4,8 @@ Every run of consecutive sentences is hashed and the hashes are joined over
 the whole corpus.  Each run belongs to the first place it occurs at.  At all
 other places its sentences are covered, and covered sentences are removed
 where they add up to a passage; a stock phrase that many texts share is too
-short to be one.
+short to be one.  A sentence that is as long as a passage makes a run alone,
+so texts without full stops are compared as well.
 """
 
 from __future__ import annotations
@@ -29,17 +30,22 @@ def sentences(text: Column) -> Column:
 
 
 def run_hashes(parts: Column) -> Column:
-    """A hash of the run that starts at each sentence."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size(parts) - RUN_SENTENCES),
-        lambda i: F.xxhash64(*[F.trim(F.get(parts, i + k)) for k in range(RUN_SENTENCES)]),
-    )
+    """The runs of a text: ``at``, their first sentence, ``n`` sentences and ``hash``."""
+
+    def run(i: Column, n: int) -> Column:
+        return F.struct(i.alias("at"), F.lit(n).alias("n"), F.xxhash64(*[F.trim(F.get(parts, i + k)) for k in range(n)]).alias("hash"))
+
+    none = F.array().cast("array<struct<at:int,n:int,hash:bigint>>")
+    several = F.transform(F.sequence(F.lit(0), F.size(parts) - RUN_SENTENCES), lambda i: run(i, RUN_SENTENCES))
+    blanks = F.transform(parts, lambda p, i: F.when(F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit(""))) >= PASSAGE_WORDS - 1, i))
+    alone = F.transform(F.array_compact(blanks), lambda i: run(i, 1))
+    return F.concat(F.when(F.size(parts) >= RUN_SENTENCES, several).otherwise(none), alone)
 
 
 def passages(parts: Column, repeated: Column) -> Column:
     """Numbers of the covered sentences that lie in passages long enough to remove."""
     covered = F.array_sort(
-        F.array_distinct(F.flatten(F.transform(repeated, lambda i: F.sequence(i, i + RUN_SENTENCES - 1))))
+        F.array_distinct(F.flatten(F.transform(repeated, lambda r: F.sequence(r["at"], r["at"] + r["n"] - 1))))
     )
 
     def words(i: Column) -> Column:
@@ -71,13 +77,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
     split = docs.where("doc_id is not null and text is not null").select("doc_id", key.alias("key"), sentences(F.col("text")).alias("parts"))
-    runs = split.where(F.size("parts") >= RUN_SENTENCES).select("doc_id", "key", F.posexplode(run_hashes(F.col("parts"))).alias("at", "hash"))
-    first = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    runs = split.select("doc_id", "key", F.inline(run_hashes(F.col("parts"))))
+    first = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"), F.count("*").alias("places")).where("places > 1")
     again = (
         runs.join(first, "hash")
         .where(F.struct("doc_id", "key", "at") != F.col("first"))
         .groupBy("doc_id", "key")
-        .agg(F.collect_set("at").alias("repeated"))
+        .agg(F.collect_set(F.struct("at", "n")).alias("repeated"))
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", key.alias("key"), sentences(text_of()).alias("parts"))
     found = rows.join(saved(again), ["doc_id", "key"], "left").withColumn(
