@@ -20,6 +20,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
                          *[right[c] for c in right.columns if c not in keys])
 
 
+def partition_stats(lakes: DataFrame) -> DataFrame:
+    """Loci and least and greatest position of every partition that holds a lake row."""
+    return lakes.groupBy(*BUCKET_KEY).agg(F.count("*").alias("loci"), F.min("pos").alias("min_pos"), F.max("pos").alias("max_pos"))
+
+
 def bucket_density(calls: DataFrame) -> DataFrame:
     """How much each lake partition holds: loci, alleles, calls, samples, max carriers.
 

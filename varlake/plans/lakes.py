@@ -13,14 +13,15 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varlake.operators.layout import assert_layout, layout_check
+from varlake.operators.layout import assert_layout, layout_check, partition_stats
 from varlake.plans.imports import ImportResult, import_vcfs
 from varlake.sources import fs
-from varlake.sources.lake import read_lakes
+from varlake.sources.lake import read_lakes, read_staged, read_stats, write_stats
 from varlake.sources.tables import load_catalog, read_table, table_path
 
 _IMPORTED = "_IMPORTED"
 UNFINISHED = "unfinished"
+STATS_FOLDER = "bucket_stats"
 
 
 def dataset_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -99,6 +100,7 @@ def run_import(spark: SparkSession, tables_dir: str, now: str | None = None, ver
     # lakes that a stopped run left half replaced.
     mark_import(spark, base, UNFINISHED)
     result = import_vcfs(spark, lines, roots, fs.join(base, "status"), staging, now)
+    write_stats(partition_stats(read_staged(spark, staging)), fs.join(base, STATS_FOLDER))
     fs.delete_own(spark, staging)
     if verify:
         assert_layout(layout_check(read_lakes(spark, roots), read_table(spark, tables_dir, "assemblies")))
@@ -120,6 +122,12 @@ def lakes_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lakes(spark, ensure_lakes(spark, tables_dir))
 
 
+def lake_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of loci and span of positions of every partition of the imported lakes."""
+    ensure_lakes(spark, tables_dir)
+    return read_stats(spark, fs.join(dataset_dir(spark, tables_dir), STATS_FOLDER))
+
+
 def quarantine_path(spark: SparkSession, tables_dir: str) -> str:
     """The quarantine table of ``tables_dir``, beside its lakes."""
     return fs.join(dataset_dir(spark, tables_dir), "quarantine")

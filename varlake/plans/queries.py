@@ -116,12 +116,12 @@ def _answers(
     tables_dir: str,
     limit: int = DEFAULT_LIMIT,
     kinds: tuple[str, ...] = ("point", "range"),
-    pages: bool = True,
+    read: bool = True,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     lakes = L.lakes_of(spark, tables_dir)
     parsed = parse_requests(read_table(spark, tables_dir, "requests"))
-    return batch.answer_requests(lakes, parsed, _assemblies(spark, tables_dir), limit, kinds, pages, keep)
+    return batch.answer_requests(lakes, parsed, _assemblies(spark, tables_dir), limit, kinds, read, keep, L.lake_stats(spark, tables_dir))
 
 
 def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request's outcome and status, without bodies."""
-    return _answers(spark, tables_dir, pages=False).select("request_id", "status", "outcome")
+    return _answers(spark, tables_dir, read=False).select("request_id", "status", "outcome")
 
 
 def batch_point_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,6 +283,21 @@ def lake_layout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.layout_check(L.lakes_of(spark, tables_dir), read_table(spark, tables_dir, "assemblies"))
 
 
+def lake_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loci and span of positions in every partition of the imported and of the batch-merged lakes."""
+    from varlake.plans.incremental import merge_dir, run_batch_merge
+    from varlake.sources.fs import join
+    from varlake.sources.lake import read_stats
+
+    run_batch_merge(spark, tables_dir)
+    merged = read_stats(spark, join(merge_dir(spark, tables_dir), L.STATS_FOLDER))
+    return (
+        L.lake_stats(spark, tables_dir)
+        .select(F.lit("import").alias("lake"), "*")
+        .unionByName(merged.select(F.lit("merge").alias("lake"), "*"))
+    )
+
+
 def import_status_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based estimates of the import status counts, within 3%."""
     raw = scan_vcf(_lines(spark, tables_dir)).withColumn("assembly", assembly_of("file_path"))
@@ -314,7 +329,7 @@ def top_requested_loci(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes and statuses per caller-named assembly over the whole request log."""
     return (
-        _answers(spark, tables_dir, pages=False, keep=("received_at",))
+        _answers(spark, tables_dir, read=False, keep=("received_at",))
         .groupBy("assembly", "outcome")
         .agg(
             F.first("status").alias("status"),
@@ -400,6 +415,7 @@ def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         _assemblies(spark, tables_dir),
         fs.join(base, "responses"),
         fs.join(base, "_checkpoint"),
+        L.lake_stats(spark, tables_dir),
     )
     query.awaitTermination()
     return read_responses(spark, fs.join(base, "responses"))

@@ -4,6 +4,12 @@ A lake is a Parquet folder partitioned by ``chrom`` and ``pos_bucket``; each
 file holds ``(pos, entries)`` rows sorted by ``pos`` so that Parquet
 statistics skip row groups on position filters.  Readers always pass the
 fixed ``LOCUS`` schema, which also lets an empty lake be read.
+
+A folder name can't tell an empty chromosome from a missing one, so files
+also say whether the chromosome is ``nameless``.
+
+Beside the lakes stands a small table with the number of loci in every
+partition.  Each import or merge adds the counts of the partitions it wrote.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from varlake.schema import LOCUS
 from varlake.sources import fs
 
 LOCUS_SQL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOCUS)
+STATS = "assembly string, chrom string, pos_bucket int, loci bigint, min_pos int, max_pos int, batch int"
 LAKE_COLUMNS = ["assembly", "chrom", "pos_bucket", "pos", "entries"]
 
 
@@ -29,6 +36,15 @@ def _writers(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _laid_out(loci: DataFrame) -> DataFrame:
+    """Rows in the order and with the columns in which they are written."""
+    return (
+        loci.select("chrom", "pos_bucket", "pos", "entries", (F.col("chrom") == "").alias("nameless"))
+        .repartitionByRange(_writers(loci), "chrom", "pos_bucket", "pos")
+        .sortWithinPartitions("chrom", "pos_bucket", "pos")
+    )
+
+
 def write_lake(loci: DataFrame, root: str) -> None:
     """Replace the lake at ``root`` with ``loci`` (chrom, pos_bucket, pos, entries).
 
@@ -39,9 +55,7 @@ def write_lake(loci: DataFrame, root: str) -> None:
     files instead of landing in one.
     """
     (
-        loci.select("chrom", "pos_bucket", "pos", "entries")
-        .repartitionByRange(_writers(loci), "chrom", "pos_bucket", "pos")
-        .sortWithinPartitions("chrom", "pos_bucket", "pos")
+        _laid_out(loci)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("chrom", "pos_bucket")
@@ -56,9 +70,7 @@ def merge_partitions(loci: DataFrame, root: str) -> None:
     touches; other partitions keep their files.
     """
     (
-        loci.select("chrom", "pos_bucket", "pos", "entries")
-        .repartitionByRange(_writers(loci), "chrom", "pos_bucket", "pos")
-        .sortWithinPartitions("chrom", "pos_bucket", "pos")
+        _laid_out(loci)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("chrom", "pos_bucket")
@@ -70,7 +82,11 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """One lake as (chrom, pos_bucket, pos, entries); empty if nothing is there."""
     if not fs.exists(spark, root):
         return spark.createDataFrame([], LOCUS).select("chrom", "pos_bucket", "pos", "entries")
-    return spark.read.schema(LOCUS).parquet(root).select("chrom", "pos_bucket", "pos", "entries")
+    rows = spark.read.schema(f"{LOCUS_SQL}, nameless boolean").parquet(root)
+    columns = ["chrom", "pos_bucket", "pos", "entries"]
+    # Two branches, so that filters on named chromosomes still choose folders.
+    unnamed = rows.where("chrom IS NULL").withColumn("chrom", F.when(F.col("nameless"), F.lit("")))
+    return rows.where("chrom IS NOT NULL").select(*columns).unionByName(unnamed.select(*columns))
 
 
 def read_lakes(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
@@ -105,6 +121,25 @@ def bucket_filter(chrom_token: str, lo: int, hi: int | None = None) -> Column:
     )
 
 
+def read_staged(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """A staging table of lake rows, partitioned by assembly."""
+    return spark.read.schema(f"assembly string, {LOCUS_SQL}").parquet(staging_dir)
+
+
+def write_stats(stats: DataFrame, path: str, batch: int = 0) -> None:
+    """Keep the statistics of the partitions that ``batch`` wrote; a repeated batch replaces its own."""
+    stats.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(fs.join(path, f"batch={batch}"))
+
+
+def read_stats(spark: SparkSession, path: str) -> DataFrame:
+    """The current statistics of every partition: those of the latest batch that wrote it."""
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], STATS).drop("batch")
+    written = spark.read.schema(STATS).parquet(path)
+    latest = F.max_by(F.struct("loci", "min_pos", "max_pos"), "batch").alias("s")
+    return written.groupBy("assembly", "chrom", "pos_bucket").agg(latest).select("assembly", "chrom", "pos_bucket", "s.*")
+
+
 def publish_staged(spark: SparkSession, staging_dir: str, roots: dict[str, str], whole: bool) -> None:
     """Write each assembly's rows of a staging table (partitioned by assembly) to its lake.
 
@@ -114,7 +149,7 @@ def publish_staged(spark: SparkSession, staging_dir: str, roots: dict[str, str],
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    staged = spark.read.schema(f"assembly string, {LOCUS_SQL}").parquet(staging_dir)
+    staged = read_staged(spark, staging_dir)
 
     def publish(name: str) -> None:
         # By value, not by folder: names are escaped in folder names.
