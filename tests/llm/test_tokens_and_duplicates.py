@@ -77,6 +77,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert all(r.copies == Counter(root.values())[r.class_id] for r in found)
 
 
+def test_pairs_on_a_shared_template_are_found(spark):
+    template = prose(90, 300)
+    rows = []
+    for pair in range(60):
+        shared = " ".join(f"p{pair}w{k}" for k in range(12))
+        rows += [(2 * pair + i, f"{template} {shared} " + " ".join(f"d{pair}s{i}w{k}" for k in range(29))) for i in range(2)]
+    assert similarity(rows[0][1], rows[1][1]) >= 0.8 > similarity(rows[0][1], rows[2][1])
+    found = {r.doc_id: r.class_id for r in bag_minhash.near_duplicates(docs(spark, rows)).collect()}
+    assert found == {i: i - i % 2 for i, _ in rows}
+
+
 def test_odd_rows_are_no_duplicates(spark):
     found = bag_minhash.near_duplicates(docs(spark, ODD)).collect()
     assert Counter((r.doc_id, r.class_id) for r in found) == Counter((i, i) for i, _ in ODD)

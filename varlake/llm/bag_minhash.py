@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ ROWS = 5
 # Characters of text signed or compared at a time.
 RUN_CHARS = 3_000_000
 
+# Texts on each side of a block of pairs.
+BLOCK_TEXTS = 256
+
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -192,6 +196,48 @@ def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def overlaps(rows: list[str], a: np.ndarray, b: np.ndarray, hashes: WordHashes) -> np.ndarray:
+    """Weighted Jaccard index of the texts ``a[i]`` and ``b[i]`` of ``rows``, for every i."""
+    row, shingle, count = bags(rows, hashes)
+    distinct, code = np.unique(shingle, return_inverse=True)
+    sizes = np.bincount(row, weights=count, minlength=len(rows))
+    entries = np.bincount(row, minlength=len(rows))
+    starts = np.cumsum(entries) - entries
+    weight = np.zeros(len(distinct), dtype=np.int64)
+    order = np.argsort(a, kind="stable")
+    result = np.zeros(len(a))
+    for same in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else []:
+        one, others = a[same[0]], b[same]
+        own = slice(starts[one], starts[one] + entries[one])
+        weight[code[own]] = count[own]
+        n = entries[others]
+        first = np.cumsum(n) - n
+        at = np.repeat(starts[others] - first, n) + np.arange(int(n.sum()))
+        shared = np.add.reduceat(np.minimum(weight[code[at]], count[at]), first)
+        result[same] = shared / (sizes[one] + sizes[others] - shared)
+        weight[code[own]] = 0
+    return result
+
+
+def similar_in_blocks(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Like ``similar``, for many pairs of the same texts: these are sent once per block of pairs."""
+    pairs = saved(pairs)
+    blocks = F.lit(1 + pairs.agg(F.approx_count_distinct("a")).first()[0] // BLOCK_TEXTS)
+    cells = pairs.select(F.pmod(F.xxhash64("a"), blocks).alias("x"), F.pmod(F.xxhash64("b"), blocks).alias("y"), "a", "b")
+    involved = cells.select("x", "y", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    known = docs.select("doc_id", "text").join(involved.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sent = involved.join(known, "doc_id").select(F.col("x").alias("at_x"), F.col("y").alias("at_y"), "doc_id", "text")
+
+    def compare(cell: pa.Table, known: pa.Table) -> pa.Table:
+        ids = known["doc_id"].combine_chunks()
+        a, b = (pc.index_in(cell[c].combine_chunks(), ids).to_numpy(zero_copy_only=False) for c in "ab")
+        keep = overlaps(known["text"].to_pylist(), a, b, WordHashes.of_worker()) >= similarity
+        return cell.select(["a", "b"]).filter(pa.array(keep))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return cells.groupBy("x", "y").cogroup(sent.groupBy("at_x", "at_y")).applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates each document belongs to.
 
@@ -210,7 +256,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     bands, as the original of many edited copies does.  Members that this
     leaves outside the leader's class are put into finer buckets, by keys of
     two bands and without the first leaders, and compared with the leader of
-    each: so copies of an edited copy find it.
+    each: so copies of an edited copy find it.  What both leave in different
+    classes of one bucket is compared pair by pair, so every pair that shares
+    a band is either compared or already in one class.  Many texts on one page
+    template, alike but below the bound, make such pairs in the square of
+    their number.
     """
     signed = saved(sign(docs))
     worded = signed.where("size > 0 and doc_id is not null")
@@ -247,7 +297,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     fine = saved(_with_degree(fine.join(fine.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")))
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("root").alias("leader_root")), F.struct(-F.col("degree"), "doc"))
     rest = fine.join(fine.groupBy("key").agg(chief.alias("chief")), "key").select("doc", "size", "root", "chief.*").where("root != leader_root")
-    links = links.union(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity))
+    links = saved(links.union(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity)))
+    links = links.union(similar_in_blocks(_pairs_apart(led, saved(components(links)), similarity), docs, similarity))
 
     doc_class = components(links).select(F.col("node").alias("doc"), F.col("root").alias("class"))
     by_copy = first.select("copy", "doc").join(doc_class, "doc", "left").select("copy", F.coalesce("class", "doc").alias("class"))
@@ -268,6 +319,24 @@ def _with_degree(bucket: DataFrame) -> DataFrame:
     return bucket.join(bucket.groupBy("doc").agg(F.sum("n").alias("degree")), "doc")
 
 
+def _pairs_apart(led: DataFrame, root: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a bucket that are in different classes, less those with its leader.
+
+    One of each pair is outside the leader's class, so a large class is only
+    joined with the others of its buckets and never with itself.
+    """
+    member = (
+        led.where("doc != leader")
+        .join(root.toDF("doc", "root"), "doc", "left")
+        .join(root.toDF("leader", "leader_root"), "leader", "left")
+        .select("band", "key", "doc", "size", F.coalesce("root", "doc").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root"))
+    )
+    member = saved(member)
+    outside = member.where("root != leader_root").select("band", "key", F.col("doc").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+    both = outside.join(member, ["band", "key"]).where("root != other_root")
+    return _pairs(both, "doc", "other", "size", "other_size", similarity)
+
+
 def _pairs(rows: DataFrame, a: str, b: str, size_a: str, size_b: str, similarity: float) -> DataFrame:
     """Distinct unordered pairs; bags whose sizes differ too much can't reach the similarity."""
     fits = F.least(size_a, size_b) >= F.greatest(size_a, size_b) * F.lit(similarity)
