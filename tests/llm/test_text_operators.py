@@ -111,6 +111,16 @@ def test_benchmark_item_is_found_despite_edits(spark, edits):
     assert decontaminate.contaminated(docs(spark, rows), items.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_one_wording_are_found(spark):
+    wording = prose(7, 40)
+    items = [(i, f"{wording} {i}{i}") for i in range(10, 22)] + [(i, prose(8, 40)) for i in range(30, 42)]
+    edited = wording[:50] + "q" + wording[51:110] + "q" + wording[111:]
+    rows = [(1, f"{prose(1)} {edited} 1515 {prose(2)}"), (2, f"{prose(3)} {prose(8, 40)} {prose(4)}")]
+    found = decontaminate.contaminated(docs(spark, rows), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert (1, 15, 2) in {(r.doc_id, r.item_id, r.edits) for r in found}
+    assert sorted((r.item_id, r.edits) for r in found if r.doc_id == 2) == [(i, 0) for i in range(30, 42)]
+
+
 def test_credentials_need_their_other_part(spark):
     # Made-up credentials.
     value = "aB3dE5gH7jK9mN1pQ3sT5vW7"

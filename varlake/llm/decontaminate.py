@@ -29,12 +29,11 @@ GRAM = 10
 # Edits allowed for each character of an item.
 EDIT_SHARE = 0.06
 
-# Shared q-grams a band needs at least.  An item whose q-grams are mostly
-# common to many items is allowed fewer edits to keep to this.
-LEAST_SHARED = 12
-
-# A q-gram of more items than this is left out of the counts and the bounds.
+# A q-gram of more items than this is left out of the counts and the bounds,
+# but not for items that would then share fewer q-grams than the least with a
+# passage of as many edits as they are allowed.
 COMMON_ITEMS = 8
+LEAST_SHARED = 12
 
 # Items shorter than this, after normalisation, say too little to be found.
 SHORTEST_ITEM = 40
@@ -44,6 +43,9 @@ SHORTEST_ITEM = 40
 BLOCK_CHARS = 4_000_000
 RUN_CHARS = 2_000_000
 
+# Shared q-grams counted at a time.
+RUN_SHARED = 4_000_000
+
 TABLE_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
 OTHER = re.compile(r"[\W_]+")
@@ -76,7 +78,6 @@ def grams(text: str) -> np.ndarray:
 class Index:
     """The q-grams of a block of items, sorted by hash."""
 
-    ids: list
     items: list[str]
     edits: np.ndarray  # allowed for each item
     needed: np.ndarray  # shared q-grams for each item
@@ -85,7 +86,7 @@ class Index:
     place: np.ndarray
 
     @classmethod
-    def of(cls, ids: list, items: list[str]) -> Index:
+    def of(cls, items: list[str]) -> Index:
         found = [grams(t) for t in items]
         keys = np.concatenate([np.zeros(0, np.uint64), *found])
         item = np.repeat(np.arange(len(items)), [len(g) for g in found])
@@ -94,11 +95,12 @@ class Index:
         keys, item, place = keys[order], item[order], place[order]
         _, group, n = np.unique(keys, return_inverse=True, return_counts=True)
         rare = n[group] <= COMMON_ITEMS
-        keys, item, place = keys[rare], item[rare], place[rare]
+        edits = np.array([int(len(t) * EDIT_SHARE) for t in items], dtype=np.int64)
+        few = np.bincount(item[rare], minlength=len(items)) - edits * GRAM < LEAST_SHARED
+        used = rare | few[item]
+        keys, item, place = keys[used], item[used], place[used]
         kept = np.bincount(item, minlength=len(items))
-        wanted = np.array([int(len(t) * EDIT_SHARE) for t in items], dtype=np.int64)
-        edits = np.clip((kept - LEAST_SHARED) // GRAM, 0, wanted)
-        return cls(ids, items, edits, np.maximum(kept - edits * GRAM, 1), keys, item, place)
+        return cls(items, edits, np.maximum(kept - edits * GRAM, 1), keys, item, place)
 
     def regions(self, text: str, prefilter: np.ndarray) -> Iterator[tuple[int, int]]:
         """Items and diagonals whose bands share enough q-grams with ``text``."""
@@ -106,6 +108,21 @@ class Index:
         at = np.flatnonzero(prefilter[hashes >> np.uint64(64 - TABLE_BITS)])
         low, high = (np.searchsorted(self.keys, hashes[at], side=s) for s in ("left", "right"))
         n = high - low
+        # Stretches of the text overlap by more than a match is long, so each match lies whole in one.
+        reach = 2 * max(map(len, self.items), default=0)
+        total, start = np.cumsum(n), 0
+        while start < len(at):
+            stop = max(
+                int(np.searchsorted(total, total[start] + RUN_SHARED)),
+                int(np.searchsorted(at, at[start] + 2 * reach)),
+            )
+            yield from self.bands(at[start:stop], low[start:stop], n[start:stop])
+            if stop >= len(at):
+                break
+            start = int(np.searchsorted(at, at[stop] - reach))
+
+    def bands(self, at: np.ndarray, low: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Bands with enough of the q-grams at ``at``, each shared with ``n`` entries from ``low`` on."""
         entry = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
         item, diagonal = self.item[entry], np.repeat(at, n) - self.place[entry] + (1 << 20)
         # Bands twice as wide as the edits allowed, each overlapping half of the next.
@@ -186,8 +203,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for ids, items in _blocks(benchmark):
         kind = benchmark.schema["item_id"].dataType.simpleString()
-        names = docs.sparkSession.createDataFrame(list(enumerate(ids)), f"item int, item_id {kind}")
-        part = search(docs, Index.of(ids, items)).join(names, "item").select("doc_id", "item_id", "edits")
+        numbers: dict[str, int] = {}
+        known = [(numbers.setdefault(t, len(numbers)), i) for t, i in zip(items, ids)]
+        names = docs.sparkSession.createDataFrame(known, f"item int, item_id {kind}")
+        part = search(docs, Index.of(list(numbers))).join(names, "item").select("doc_id", "item_id", "edits")
         found = part if found is None else found.union(part)
     if found is None:
         return docs.limit(0).join(benchmark.limit(0), F.lit(True)).select("doc_id", "item_id", F.lit(0).alias("edits"))
