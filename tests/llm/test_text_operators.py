@@ -121,6 +121,17 @@ def test_benchmark_items_of_one_wording_are_found(spark):
     assert sorted((r.item_id, r.edits) for r in found if r.doc_id == 2) == [(i, 0) for i in range(30, 42)]
 
 
+def test_benchmark_item_with_words_lost_or_added_at_the_ends_of_a_document(spark):
+    item = prose(7, 40)
+    words = item.split()
+    less, more = " ".join(words[:3] + words[4:]), " ".join([*words[:36], "qq", *words[36:]])
+    texts = [f(t) for t in (less, more) for f in (str, lambda t: f"{t} {prose(1)}", lambda t: f"{prose(2)} {t}")]
+    items = spark.createDataFrame([(5, item)], "item_id int, text string")
+    found = decontaminate.contaminated(docs(spark, list(enumerate(texts))), items).collect()
+    lost = len(words[3].strip(".")) + 1
+    assert {r.doc_id: r.edits for r in found} == {0: lost, 1: lost, 2: lost, 3: 3, 4: 3, 5: 3}
+
+
 def test_credentials_need_their_other_part(spark):
     # Made-up credentials.
     value = "aB3dE5gH7jK9mN1pQ3sT5vW7"

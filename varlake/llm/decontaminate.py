@@ -145,8 +145,6 @@ def edits_within(item: str, text: str, limit: int) -> int:
     if item in text:
         return 0
     width = len(text) - len(item) + 1
-    if width < 1:  # a document that ends early
-        text, width = text.ljust(len(item), "\0"), 1
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
     steps = np.arange(width)
     row = np.zeros(width, dtype=np.int64)  # the match may start anywhere in the band
@@ -159,6 +157,13 @@ def edits_within(item: str, text: str, limit: int) -> int:
     return int(row.min())
 
 
+def cut(text: str, start: int, end: int) -> str:
+    """``text[start:end]``, with characters that match nothing for places outside the text."""
+    inside = text[max(0, start) : max(0, end)]
+    before = min(max(0, -start), end - start)
+    return "\0" * before + inside + "\0" * (end - start - before - len(inside))
+
+
 def search(docs: DataFrame, index: Index) -> DataFrame:
     """One pass over all documents for the items of one block."""
 
@@ -177,7 +182,7 @@ def search(docs: DataFrame, index: Index) -> DataFrame:
                     middle = start + edits + len(item) // 2
                     doc = int(np.searchsorted(ends, min(max(middle, 0), len(joined) - 1), side="right"))
                     first = int(ends[doc]) - len(plain[doc]) - 1
-                    region = plain[doc][max(0, start - edits - first) : max(0, start + len(item) + 3 * edits + 2 - first)]
+                    region = cut(plain[doc], start - edits - first, start + len(item) + 3 * edits + 2 - first)
                     found = edits_within(item, region, edits)
                     if found <= edits:
                         best[a + doc, i] = min(found, best.get((a + doc, i), found))
