@@ -132,6 +132,20 @@ def test_benchmark_item_with_words_lost_or_added_at_the_ends_of_a_document(spark
     assert {r.doc_id: r.edits for r in found} == {0: lost, 1: lost, 2: lost, 3: 3, 4: 3, 5: 3}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(1, "What is the capital of Australia?"), (2, "二加二等于几"), (3, "2 + 2"), (4, "澳大利亚的首都是哪一座城市请回答"), (5, "?!")]
+    rows = [
+        (1, f"{prose(1)} What is the capital of Australia? {prose(2)}"),
+        (2, "请问二加二等于几呢"),
+        (3, "2 + 2"),
+        (4, "12 + 2 and 2 + 23, somewhat is the capital of Australia"),
+        (5, "问题澳大利亚的首都是哪一座城市请回答吧"),
+        (6, "What is the capital of Austria?"),
+    ]
+    found = decontaminate.contaminated(docs(spark, rows), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (5, 4, 0)]
+
+
 def test_credentials_need_their_other_part(spark):
     # Made-up credentials.
     value = "aB3dE5gH7jK9mN1pQ3sT5vW7"

@@ -35,8 +35,8 @@ EDIT_SHARE = 0.06
 COMMON_ITEMS = 8
 LEAST_SHARED = 12
 
-# Items shorter than this, after normalisation, say too little to be found.
-SHORTEST_ITEM = 40
+# Items shorter than this, after normalisation, are found only as they stand and as whole words.
+SHORT_ITEM = 40
 
 # Characters of benchmark text matched in one pass over the documents, and of
 # documents handled at a time.
@@ -50,25 +50,28 @@ TABLE_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
 OTHER = re.compile(r"[\W_]+")
 
+# Letters of scripts that put no blanks between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def normal(text: str) -> str:
     return OTHER.sub(" ", text.lower()).strip()
 
 
-def grams(text: str) -> np.ndarray:
-    """A 64-bit hash of the q-gram starting at each character."""
+def grams(text: str, size: int = GRAM) -> np.ndarray:
+    """A 64-bit hash of the ``size`` characters starting at each character."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint64)
-    if len(codes) < GRAM:
+    if len(codes) < size:
         return np.zeros(0, dtype=np.uint64)
-    total = np.zeros(len(codes) - GRAM + 1, dtype=np.uint64)
+    total = np.zeros(len(codes) - size + 1, dtype=np.uint64)
     power, at, done, width = codes, 0, 0, 1
-    # Windows of doubled width are put together from the bits of GRAM.
-    while done < GRAM:
-        if GRAM & width:
+    # Windows of doubled width are put together from the bits of size.
+    while done < size:
+        if size & width:
             total = total * np.uint64(pow(FACTOR, width, 1 << 64)) + power[at : at + len(total)]
             at += width
             done += width
-        if done < GRAM:
+        if done < size:
             power = power[:-width] * np.uint64(pow(FACTOR, width, 1 << 64)) + power[width:]
             width *= 2
     return (total ^ (total >> np.uint64(29))) * np.uint64(FACTOR)
@@ -95,7 +98,7 @@ class Index:
         keys, item, place = keys[order], item[order], place[order]
         _, group, n = np.unique(keys, return_inverse=True, return_counts=True)
         rare = n[group] <= COMMON_ITEMS
-        edits = np.array([int(len(t) * EDIT_SHARE) for t in items], dtype=np.int64)
+        edits = np.array([int(len(t) * EDIT_SHARE) if len(t) >= SHORT_ITEM else 0 for t in items], dtype=np.int64)
         few = np.bincount(item[rare], minlength=len(items)) - edits * GRAM < LEAST_SHARED
         used = rare | few[item]
         keys, item, place = keys[used], item[used], place[used]
@@ -157,6 +160,21 @@ def edits_within(item: str, text: str, limit: int) -> int:
     return int(row.min())
 
 
+def whole_words(item: str, text: str, start: int) -> bool:
+    """Whether ``item``, found in ``text`` at ``start``, begins and ends with a word."""
+    ends = [(text[start - 1 : start], item[0]), (item[-1], text[start + len(item) : start + len(item) + 1])]
+    return all(not a.isalnum() or not b.isalnum() or UNSPACED.match(a) or UNSPACED.match(b) for a, b in ends)
+
+
+def tiny_items(items: list[str]) -> dict[int, tuple[np.ndarray, dict[str, int]]]:
+    """Items shorter than a q-gram by their length: sorted hashes, and the number of each."""
+    by_length: dict[int, dict[str, int]] = {}
+    for i, t in enumerate(items):
+        if len(t) < GRAM:
+            by_length.setdefault(len(t), {})[t] = i
+    return {n: (np.sort(np.concatenate([grams(t, n) for t in known])), known) for n, known in by_length.items()}
+
+
 def cut(text: str, start: int, end: int) -> str:
     """``text[start:end]``, with characters that match nothing for places outside the text."""
     inside = text[max(0, start) : max(0, end)]
@@ -170,6 +188,7 @@ def search(docs: DataFrame, index: Index) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefilter = np.zeros(1 << TABLE_BITS, dtype=bool)
         prefilter[index.keys >> np.uint64(64 - TABLE_BITS)] = True
+        tiny = tiny_items(index.items)
         for batch in batches:
             rows = texts(batch)
             best: dict[tuple[int, int], int] = {}
@@ -183,9 +202,18 @@ def search(docs: DataFrame, index: Index) -> DataFrame:
                     doc = int(np.searchsorted(ends, min(max(middle, 0), len(joined) - 1), side="right"))
                     first = int(ends[doc]) - len(plain[doc]) - 1
                     region = cut(plain[doc], start - edits - first, start + len(item) + 3 * edits + 2 - first)
-                    found = edits_within(item, region, edits)
+                    if len(item) < SHORT_ITEM:
+                        region = cut(plain[doc], start - 1 - first, start + len(item) + 2 - first)
+                        found = 0 if any(region.startswith(item, k) and whole_words(item, region, k) for k in (1, 2)) else 1
+                    else:
+                        found = edits_within(item, region, edits)
                     if found <= edits:
                         best[a + doc, i] = min(found, best.get((a + doc, i), found))
+                for n, (hashes, known) in tiny.items():
+                    for k in np.flatnonzero(np.isin(grams(joined, n), hashes)).tolist():
+                        i = known.get(joined[k : k + n])
+                        if i is not None and whole_words(joined[k : k + n], joined, k):
+                            best[a + int(np.searchsorted(ends, k, side="right")), i] = 0
             at = pa.array([d for d, _ in best], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), pa.array([i for _, i in best], pa.int32()), pa.array(list(best.values()), pa.int32())],
@@ -201,8 +229,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document row and item that it contains with at most
     ``EDIT_SHARE`` edits a character.  Null or empty texts contain nothing;
-    null, empty and very short items are never found; repeated items are
-    reported each.  The benchmark is read in blocks, each matched against all
+    null and empty items are never found, short ones only without edits and as
+    whole words; repeated items are reported each.  The benchmark is read in blocks, each matched against all
     documents, so neither its size nor theirs meets a limit.
     """
     found = None
@@ -222,7 +250,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
     ids, items, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         text = normal(row["text"] or "")
-        if len(text) < SHORTEST_ITEM:
+        if not text:
             continue
         ids.append(row["item_id"])
         items.append(text)
