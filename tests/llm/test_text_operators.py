@@ -72,6 +72,19 @@ def test_repeated_sentence_as_long_as_a_passage_is_removed(spark):
     assert found[5].text == found[6].text == "a b c."
 
 
+def test_repeated_passage_without_blanks_between_words_is_removed(spark):
+    def han(seed: int, sentences: int) -> str:
+        r = random.Random(seed)
+        return "".join("".join(chr(r.randrange(0x4E00, 0x9F00)) for _ in range(15)) + "。" for _ in range(sentences))
+
+    r = random.Random(5)
+    thai = "".join(chr(r.randrange(0x0E01, 0x0E2E)) for _ in range(120))
+    rows = [(1, han(1, 6)), (2, han(1, 6)), (3, han(2, 2) + han(3, 4) + han(4, 2)), (4, han(5, 2) + han(3, 4) + han(6, 2)), (5, thai), (6, thai)]
+    rows += [(7, han(7, 2)), (8, han(7, 2))]
+    found = {r.doc_id: r.text for r in sentence_spans.without_repeats(docs(spark, rows)).collect()}
+    assert found == dict(rows) | {2: "", 4: han(5, 2) + han(6, 2), 6: ""}
+
+
 def test_measures_count_repeated_words(spark):
     text = "a b c d e f a b c d e g\nx y\nx y\n#$"
     row = with_measures(docs(spark, [(1, text)])).first()

@@ -21,8 +21,21 @@ RUN_SENTENCES = 2
 PASSAGE_WORDS = 20
 
 # A sentence ends at a full stop, question or exclamation mark followed by
-# white space, or at a line break; the white space stays with it.
-SENTENCE_END = r"(?<=[.!?…]\s)(?=\S)|(?<=\n)(?=[^\n])"
+# white space, or at a line break; the white space stays with it.  Full-width
+# marks need no white space after them, only the quotes and brackets they
+# close, and Thai and Lao end sentences with a blank alone.
+SENTENCE_END = (
+    r"(?<=[.!?…。！？｡]\s)(?=\S)|(?<=\n)(?=[^\n])|(?<=[。！？｡])(?=[^\s。！？｡」』”’）])|(?<=[。！？｡][」』”’）])(?=[^\s。！？｡」』”’）])"
+    r"|(?<=[\x{0E00}-\x{0EFF}] )(?=[\x{0E00}-\x{0EFF}])"
+)
+
+# Without blanks between words, two Chinese or Japanese characters count as a
+# word, and four of the alphabets of South-East Asia.
+WORD = (
+    r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]{1,2}"
+    r"|[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}]{1,4}"
+    r"|[^\s\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}]+"
+)
 
 
 def sentences(text: Column) -> Column:
@@ -37,8 +50,13 @@ def run_hashes(parts: Column) -> Column:
 
     none = F.array().cast("array<struct<at:int,n:int,hash:bigint>>")
     several = F.transform(F.sequence(F.lit(0), F.size(parts) - RUN_SENTENCES), lambda i: run(i, RUN_SENTENCES))
-    blanks = F.transform(parts, lambda p, i: F.when(F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit(""))) >= PASSAGE_WORDS - 1, i))
-    alone = F.transform(F.array_compact(blanks), lambda i: run(i, 1))
+
+    def long(p: Column) -> Column:
+        blanks = F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit("")))
+        # Only texts with other than ASCII characters can have words without blanks.
+        return (blanks >= PASSAGE_WORDS - 1) | ((F.octet_length(p) > F.length(p)) & (F.regexp_count(p, F.lit(WORD)) >= PASSAGE_WORDS))
+
+    alone = F.transform(F.array_compact(F.transform(parts, lambda p, i: F.when(long(p), i))), lambda i: run(i, 1))
     return F.concat(F.when(F.size(parts) >= RUN_SENTENCES, several).otherwise(none), alone)
 
 
@@ -49,7 +67,7 @@ def passages(parts: Column, repeated: Column) -> Column:
     )
 
     def words(i: Column) -> Column:
-        return F.regexp_count(F.get(parts, i), F.lit(r"\S+"))
+        return F.regexp_count(F.get(parts, i), F.lit(WORD))
 
     def add(seen: Column, i: Column) -> Column:
         follows = i == seen["last"] + 1
