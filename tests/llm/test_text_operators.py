@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from varlake.llm import credentials, decontaminate, licenses, pu_classifier, sentence_spans, templates, weak_supervision
+from varlake.llm.html_blocks import parse
 from varlake.llm.measures import with_measures
 
 SCHEMA = "doc_id bigint, text string, row string"
@@ -47,6 +48,15 @@ def test_page_text_without_template_texts(spark):
     assert found[23].text == "1 < 2 <3"
 
 
+@pytest.mark.parametrize("body", ["single no-sidebar", "sidebar", "sticky header"])
+@pytest.mark.parametrize("around", ["content with-sidebar", "share", "nav wrapper"])
+@pytest.mark.parametrize("article", ["", "post has-nav", "post share"])
+def test_names_around_the_article_do_not_hide_it(body, around, article):
+    page = html(1, f"<p>{prose(1)}</p>").replace("<body>", f'<body class="{body}">').replace("<article>", f'<div class="{around}"><article class="{article}">')
+    page = page.replace("</article>", '</article><div class="comments"><article class="comment"><p>Reader text</p></article></div></div>')
+    assert templates.main_text(parse(page)[0], set()) == f"Title 1\n{prose(1)}\nRead more on our site"
+
+
 def test_copies_on_one_host_keep_their_text(spark):
     rows = [(i, "http://a.example/x", html(1, f"<p>{prose(1)}</p>")) for i in range(12)]
     found = templates.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()

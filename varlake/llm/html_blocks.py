@@ -40,6 +40,9 @@ ASIDE_NAMES = re.compile(
     r"toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Class names that tell how a page is laid out, such as "no-sidebar", say nothing about the element itself.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without)[_-]\S+", re.I)
+READER_NAMES = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond|related|recommended)(?:$|[\s_-])", re.I)
 HEAD_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 MAIN_NAMES = re.compile(r"(?:^|\s)(?:article|content|entry|main|post|story)(?:[_-]?(?:body|content|text|main))?(?:$|\s)", re.I)
 
@@ -60,6 +63,8 @@ class Element:
     path: str
     aside: bool
     main: int
+    named: tuple[int, ...] = ()  # places of the elements around it that only their names mark as an aside
+    article: int = -1  # place of the declared article it is in
 
 
 def describe(attributes: str) -> tuple[str, str, bool]:
@@ -80,22 +85,39 @@ def describe(attributes: str) -> tuple[str, str, bool]:
     return " ".join(names), role, hidden
 
 
-def enter(parent: Element, tag: str, attributes: str) -> Element:
+def enter(parent: Element, tag: str, attributes: str, at: int) -> Element:
     names, role, hidden = describe(attributes) if attributes.strip() else ("", "", False)
-    main = parent.main
+    main, article = parent.main, parent.article
     if tag in ("article", "main") or role in ("main", "article"):
-        main = 2
+        main, article = 2, at
     elif MAIN_NAMES.search(names):
         main = max(main, 1)
     # Inside an article a header holds its title.
-    head = (tag == "header" or bool(HEAD_NAMES.search(names))) and not parent.main
-    aside = parent.aside or hidden or head or tag in ASIDE or role in ASIDE_ROLES or bool(names and ASIDE_NAMES.search(names))
-    return Element(tag, f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}", aside, main)
+    aside = parent.aside or hidden or tag == "header" and not parent.main or tag in ASIDE or role in ASIDE_ROLES
+    named = parent.named
+    if names and tag not in ("html", "body", "main"):
+        own = LAYOUT_NAMES.sub("", names)
+        aside = aside or bool(READER_NAMES.search(own))
+        if tag != "article" and (ASIDE_NAMES.search(own) or not parent.main and HEAD_NAMES.search(own)):
+            named = (*named, at)
+    return Element(tag, f"{parent.path}/{tag}.{names}" if names else f"{parent.path}/{tag}", aside, main, named, article)
+
+
+def outside_asides(found: list[tuple[Block, Element]]) -> list[Block]:
+    """Blocks that no name marks as an aside; names of elements around the page's longest article don't count."""
+    sizes: dict[int, float] = {}
+    around: dict[int, tuple[int, ...]] = {}
+    for block, here in found:
+        if here.article >= 0:
+            sizes[here.article] = sizes.get(here.article, 0) + len(block.text) * (1 - block.linked)
+            around.setdefault(here.article, tuple(n for n in here.named if n <= here.article))
+    lifted = around[max(sizes, key=sizes.__getitem__)] if sizes else ()
+    return [block for block, here in found if all(n in lifted for n in here.named)]
 
 
 def parse(html: str) -> tuple[list[Block], list[str]]:
     """The readable blocks outside menus and the like, and the path of every element that isn't inline."""
-    blocks: list[Block] = []
+    blocks: list[tuple[Block, Element]] = []
     paths: list[str] = []
     stack = [Element("", "", False, 0)]
     words: list[str] = []
@@ -108,7 +130,7 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
             here = stack[-1]
             if text and not here.aside:
                 block = next((e for e in reversed(stack) if e.tag not in INLINE), here)
-                blocks.append(Block(block.path, text, here.main, linked / max(total, 1)))
+                blocks.append((Block(block.path, text, here.main, linked / max(total, 1)), here))
             words.clear()
             linked = total = 0
 
@@ -159,9 +181,9 @@ def parse(html: str) -> tuple[list[Block], list[str]]:
                         break
                     if stack[i].tag in CONTAINERS:
                         break
-            stack.append(enter(stack[-1], tag, m[3]))
+            stack.append(enter(stack[-1], tag, m[3], at))
             in_link += tag == "a"
             if tag not in INLINE:
                 paths.append(stack[-1].path)
     flush()
-    return blocks, paths
+    return outside_asides(blocks), paths
