@@ -14,6 +14,7 @@ from varlake.llm import (
     licenses,
     pu_classifier,
     sentence_spans,
+    simhash,
     templates,
     token_archive,
     weak_supervision,
@@ -75,3 +76,8 @@ def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the group it is linked with."""
+    return simhash.similar_documents(table(spark, folder, "documents"))
