@@ -37,7 +37,8 @@ def components(links: DataFrame) -> DataFrame:
     steps that grows with the logarithm of its size.
     """
     a, b = links.columns[:2]
-    edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct()
+    # Saved first: every step reads its edges many times.
+    edges = saved(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct())
     before = None
     while True:
         edges = saved(_to_smallest(_to_smallest(edges, larger_only=True), larger_only=False))
