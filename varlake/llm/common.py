@@ -32,6 +32,22 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# A key is heavy from this share of all rows on, so there are at most 1 / HEAVY such keys.
+HEAVY = 0.001
+
+
+def join_counted(rows: DataFrame, facts: DataFrame, key: str, places: str, total: int) -> DataFrame:
+    """``rows`` joined with ``facts``, which has one row per ``key`` and its number of ``places`` in ``rows``.
+
+    Rows of heavy keys stay where they are and get their facts by broadcast,
+    so no task receives all rows of one key.  ``rows`` is read twice.
+    """
+    heavy = facts.where(F.col(places) > total * HEAVY)
+    light = facts.where(F.col(places) <= total * HEAVY)
+    others = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(heavy), key).unionByName(others.join(light, key))
+
+
 def text_of(column: str = "text"):
     """The text with null read as the empty string."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varlake.llm.common import saved, text_of
+from varlake.llm.common import join_counted, saved
 
 RUN_SENTENCES = 2
 
@@ -42,13 +42,12 @@ def sentences(text: Column) -> Column:
     return F.split(text, SENTENCE_END)
 
 
-def run_hashes(parts: Column) -> Column:
-    """The runs of a text: ``at``, their first sentence, ``n`` sentences and ``hash``."""
+def run_hashes(parts: Column) -> tuple[Column, Column]:
+    """Hashes of a text's runs: of those of several sentences, by their first, and of long sentences alone."""
 
     def run(i: Column, n: int) -> Column:
-        return F.struct(i.alias("at"), F.lit(n).alias("n"), F.xxhash64(*[F.trim(F.get(parts, i + k)) for k in range(n)]).alias("hash"))
+        return F.xxhash64(*[F.trim(F.get(parts, i + k)) for k in range(n)])
 
-    none = F.array().cast("array<struct<at:int,n:int,hash:bigint>>")
     several = F.transform(F.sequence(F.lit(0), F.size(parts) - RUN_SENTENCES), lambda i: run(i, RUN_SENTENCES))
 
     def long(p: Column) -> Column:
@@ -56,8 +55,18 @@ def run_hashes(parts: Column) -> Column:
         # Only texts with other than ASCII characters can have words without blanks.
         return (blanks >= PASSAGE_WORDS - 1) | ((F.octet_length(p) > F.length(p)) & (F.regexp_count(p, F.lit(WORD)) >= PASSAGE_WORDS))
 
-    alone = F.transform(F.array_compact(F.transform(parts, lambda p, i: F.when(long(p), i))), lambda i: run(i, 1))
-    return F.concat(F.when(F.size(parts) >= RUN_SENTENCES, several).otherwise(none), alone)
+    places = F.array_compact(F.transform(parts, lambda p, i: F.when(long(p), i)))
+    alone = F.transform(places, lambda i: F.struct(i.alias("at"), run(i, 1).alias("hash")))
+    return F.when(F.size(parts) >= RUN_SENTENCES, several).otherwise(F.array().cast("array<bigint>")), alone
+
+
+def run_rows(several: Column, alone: Column) -> Column:
+    """The runs of a text: ``at``, their first sentence, ``n`` sentences and ``hash``."""
+
+    def row(at: Column, n: int, run: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(n).alias("n"), run.alias("hash"))
+
+    return F.concat(F.transform(several, lambda h, i: row(i, RUN_SENTENCES, h)), F.transform(alone, lambda r: row(r["at"], 1, r["hash"])))
 
 
 def passages(parts: Column, repeated: Column) -> Column:
@@ -87,30 +96,38 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Every document with the passages removed that stand in an earlier place.
 
     One row per row of ``docs``: its columns, with ``text`` less the removed
-    sentences, and ``n_sentences`` and ``n_removed``.  Earlier means a smaller
+    sentences, and ``n_sentences`` and ``n_removed``, which replace columns of
+    these names.  Earlier means a smaller
     ``doc_id``, then an earlier place in the text; of texts that are repeated
     whole, the first stays.  Rows without ``doc_id`` are left alone, and so
     are null and empty texts.  Rows that share ``doc_id`` and text count as
     one document.
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
+    parts = F.col("parts")
     split = docs.where("doc_id is not null and text is not null").select("doc_id", key.alias("key"), sentences(F.col("text")).alias("parts"))
-    runs = split.select("doc_id", "key", F.inline(run_hashes(F.col("parts"))))
-    first = runs.groupBy("hash").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"), F.count("*").alias("places")).where("places > 1")
+    several, alone = run_hashes(parts)
+    # Eight bytes for each sentence are kept, so that texts are split once to find repeats.
+    hashed = saved(split.select("doc_id", "key", several.alias("several"), alone.alias("alone")))
+    runs = hashed.select("doc_id", "key", F.inline(run_rows(F.col("several"), F.col("alone"))))
+    total = hashed.agg(F.sum(F.size("several") + F.size("alone"))).first()[0] or 0
+    first = saved(runs.groupBy("hash").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"), F.count("*").alias("places")).where("places > 1"))
     again = (
-        runs.join(first, "hash")
+        join_counted(runs, first, "hash", "places", total)
         .where(F.struct("doc_id", "key", "at") != F.col("first"))
         .groupBy("doc_id", "key")
         .agg(F.collect_set(F.struct("at", "n")).alias("repeated"))
     )
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", key.alias("key"), sentences(text_of()).alias("parts"))
-    found = rows.join(saved(again), ["doc_id", "key"], "left").withColumn(
-        "gone", F.when(F.col("repeated").isNull(), F.array().cast("array<int>")).otherwise(passages(F.col("parts"), F.col("repeated")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", key.alias("key"))
+    found = (
+        rows.join(saved(again), ["doc_id", "key"], "left")
+        .withColumn("parts", sentences(F.coalesce("row.text", F.lit(""))))
+        .withColumn("gone", F.when(F.col("repeated").isNull(), F.array().cast("array<int>")).otherwise(passages(parts, F.col("repeated"))))
     )
     rest = F.array_join(F.filter("parts", lambda _, i: ~F.array_contains("gone", i)), "")
     text = F.when(F.size("gone") > 0, rest).otherwise(F.col("row.text"))
     return found.select(
-        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns],
+        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("n_sentences", "n_removed")],
         F.when(F.col("row.text") != "", F.size("parts")).otherwise(0).alias("n_sentences"),
         F.size("gone").alias("n_removed"),
     )

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varlake.llm.common import runs, saved
+from varlake.llm.common import join_counted, runs, saved
 from varlake.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -37,9 +37,6 @@ RUN_CHARS = 1_000_000
 # into blocks, and every two blocks meet.
 BLOCK = 2_048
 
-# A fingerprint is heavy from this share of all documents on.
-HEAVY = 0.001
-
 
 def position_triples() -> list[tuple[int, int, int]]:
     """Triples of byte positions of which any four positions contain at least one.
@@ -171,9 +168,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     are linked like any other.  Rows without ``doc_id`` take part, but give no
     component its name; it is null where all of a component's rows are such.
 
-    Equal fingerprints are one node, so exact copies make no links.  The group
-    of a heavy fingerprint, of which there are at most ``1 / HEAVY``, is
-    broadcast, so its documents stay spread over all tasks.
+    Equal fingerprints are one node, so exact copies make no links.
     """
     signed = saved(fingerprints(docs))
     nodes = saved(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")))
@@ -181,14 +176,5 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     groups = saved(named.join(names, "root").select("fingerprint", "n", "component_id"))
-    bound = signed.count() * HEAVY
-    heavy = groups.where(F.col("n") > bound).select("fingerprint", F.struct("component_id").alias("heavy"))
-    light = groups.where(F.col("n") <= bound).select("fingerprint", "component_id")
-    split = saved(signed.join(F.broadcast(heavy), "fingerprint", "left"))
-    found = (
-        split.where("heavy is null")
-        .select("doc_id", "fingerprint")
-        .join(light, "fingerprint")
-        .unionByName(split.where("heavy is not null").select("doc_id", "fingerprint", "heavy.component_id"))
-    )
+    found = join_counted(signed, groups, "fingerprint", "n", signed.count())
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
