@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varlake.llm.common import text_of
-from varlake.llm.spans import matches
+from varlake.llm.spans import matches, named
 
 ASSIGNED = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -37,11 +37,14 @@ PARTS = {
     "endpoint": r"(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9_.:@/-]+",
 }
 
-# Lines of text that make one scope; a part belongs to the scope of its start
-# and to the next one, so neighbours across an edge still meet.
+# Kinds that hold a secret, strong or weak; the others name who or what it opens.
+SECRET = ("assign", "hex", "opaque")
+
+# Lines of text that make one scope; parts in neighbouring scopes belong
+# together too, so an edge between them doesn't matter.
 SCOPE_LINES = 4
 
-SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPAN = "array<struct<start:int,rank:int,end:int,kind:string,scope:int>>"
 
 
 def long_enough(kind: str, shortest: int) -> Callable[[Column], Column]:
@@ -51,9 +54,14 @@ def long_enough(kind: str, shortest: int) -> Callable[[Column], Column]:
     return lambda m: m["end"] - m["start"] >= shortest
 
 
-def as_span(kind: str, rank: int) -> Callable[[Column], Column]:
-    return lambda m: F.struct(
-        m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")
+def found_spans(text: Column, pattern: str, kind: str, rank: int, keep: Callable[[Column], Column] | None = None) -> Column:
+    found = matches(text, pattern, lines=True)
+    return F.transform(
+        F.filter(found, keep) if keep else found,
+        lambda m: F.struct(
+            m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"),
+            F.floor(m["line"] / SCOPE_LINES).cast("int").alias("scope"),
+        ),
     )
 
 
@@ -61,48 +69,49 @@ def base_spans(text: Column) -> Column:
     """Spans of the kinds found by themselves, sorted by start and kind."""
     found = []
     for rank, (kind, (pattern, shortest, needs)) in enumerate(KINDS.items()):
-        hits = F.filter(matches(text, pattern), long_enough(kind, shortest))
-        found.append(F.when(text.rlike(needs), F.transform(hits, as_span(kind, rank))).otherwise(F.array().cast(SPAN)))
+        spans = found_spans(text, pattern, kind, rank, long_enough(kind, shortest))
+        found.append(F.when(text.rlike(needs), spans).otherwise(F.array().cast(SPAN)))
     return F.array_sort(F.concat(*found))
 
 
-def scopes(text: Column, start: Column) -> Column:
-    """The two scopes a place belongs to."""
-    line = F.length(F.regexp_replace(F.substring(text, F.lit(1), start), "[^\n]+", ""))
-    scope = F.floor(line / SCOPE_LINES).cast("int")
-    return F.array(scope, scope + 1)
-
+def scopes_since_complement(spans: Column) -> Column:
+    """For each span, how many scopes away the last one before it is that completes it.
 
-def linked_spans(text: Column, base: Column) -> Column:
-    """Weak candidates whose scope holds a part of another kind that completes them.
-
-    An opaque value needs a user, an access key id or an endpoint; a user or
-    an endpoint needs an opaque value or a secret found by itself.  Parts are
-    joined through the scopes they lie in, never pair by pair.
+    A secret is completed by what names its use, and the other way round.
     """
-    def scoped(kind: str, rank: int) -> Callable[[Column], Column]:
-        return lambda m: as_span(kind, rank)(m).withField("scopes", scopes(text, m["start"]))
 
-    parts = {
-        kind: F.transform(matches(text, pattern), scoped(kind, rank))
-        for rank, (kind, pattern) in enumerate(PARTS.items(), start=len(KINDS))
-    }
+    def add(seen: Column, s: Column) -> Column:
+        secret = s["kind"].isin(*SECRET)
+        away = F.abs(s["scope"] - F.when(secret, seen["named"]).otherwise(seen["secret"]))
+        return F.struct(
+            F.when(secret, seen["named"]).otherwise(s["scope"]).alias("named"),
+            F.when(secret, s["scope"]).otherwise(seen["secret"]).alias("secret"),
+            F.concat(seen["out"], F.array(away)).alias("out"),
+        )
 
-    def places(spans: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(spans, lambda s: s["scopes"])))
+    # No scope is near this number.
+    nowhere = F.lit(-9)
+    start = F.struct(nowhere.alias("named"), nowhere.alias("secret"), F.array().cast("array<int>").alias("out"))
+    return F.aggregate(spans, start, add)["out"]
 
-    def based(*kinds: str) -> Column:
-        chosen = F.filter(base, lambda s: s["kind"].isin(*kinds))
-        return F.array_distinct(F.flatten(F.transform(chosen, lambda s: scopes(text, s["start"]))))
 
-    identified = F.array_union(F.array_union(places(parts["user"]), places(parts["endpoint"])), based("access"))
-    secret = F.array_union(places(parts["opaque"]), based("assign", "hex"))
+def linked_spans(text: Column, base: Column) -> Column:
+    """``base`` and the weak candidates that a part of another kind completes in their scope or the next.
+
+    An opaque value needs a user, an access key id or an endpoint; a user or
+    an endpoint needs an opaque value or a secret found by itself.  One pass in
+    each direction over all parts in order finds the nearest such part.
+    """
+    parts = [found_spans(text, p, kind, rank) for rank, (kind, p) in enumerate(PARTS.items(), start=len(KINDS))]
 
-    def completed(other: Column) -> Callable[[Column], Column]:
-        return lambda s: F.arrays_overlap(s["scopes"], other)
+    def complete(spans: Column) -> Column:
+        after = F.reverse(scopes_since_complement(F.reverse(spans)))
+        away = F.zip_with(scopes_since_complement(spans), after, lambda a, b: F.least(a, b))
+        marked = F.zip_with(spans, away, lambda s, n: F.struct(s.alias("span"), n.alias("away")))
+        kept = F.filter(marked, lambda m: (m["span"]["rank"] < len(KINDS)) | (m["away"] <= 1))
+        return F.transform(kept, lambda m: m["span"])
 
-    kept = [F.filter(spans, completed(identified if kind == "opaque" else secret)) for kind, spans in parts.items()]
-    return F.transform(F.concat(*kept), lambda s: s.dropFields("scopes")).cast(SPAN)
+    return named(F.array_sort(F.concat(base, *parts)), complete)
 
 
 def listed(spans: Column) -> Column:
@@ -117,8 +126,8 @@ def with_spans(docs: DataFrame) -> DataFrame:
     text = F.col("_text")
     weak = text.rlike("|".join(f"(?:{p})" for p in (PARTS["user"], PARTS["endpoint"], PARTS["opaque"])))
     rows = docs.withColumn("_text", text_of()).withColumn("base", base_spans(text)).withColumn("_weak", weak)
-    linked = F.when(F.col("_weak"), linked_spans(text, F.col("base"))).otherwise(F.array().cast(SPAN))
-    return rows.withColumn("spans", F.array_sort(F.concat("base", linked))).drop("_text", "_weak")
+    spans = F.when(F.col("_weak"), linked_spans(text, F.col("base"))).otherwise(F.col("base"))
+    return rows.withColumn("spans", spans).drop("_text", "_weak")
 
 
 def credentials(docs: DataFrame) -> DataFrame:
