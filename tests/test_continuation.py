@@ -28,7 +28,7 @@ def test_new_requests_continue_the_hourly_counts(spark, sf_small, scratch):
 def test_replaced_input_begins_a_new_state(spark, sf_small, scratch):
     tables = os.path.join(scratch, "tables")
     os.makedirs(tables)
-    path = shutil.copy(os.path.join(sf_small, "requests.parquet"), tables)
+    path = shutil.copyfile(os.path.join(sf_small, "requests.parquet"), os.path.join(tables, "requests.parquet"))
     first = L.continuing_dir(spark, tables, "job", ["requests"])
     assert L.continuing_dir(spark, tables, "job", ["requests"]) == first
     pq.write_table(pq.read_table(path).slice(1), path)
