@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
@@ -17,9 +18,12 @@ from varlake.operators.alleles import to_alleles, to_loci
 from varlake.operators.calls import to_calls
 from varlake.operators.merge import alleles_of_lines, merged_partitions
 from varlake.plans import queries as Q
+from varlake.plans.incremental import apply_batches
+from varlake.plans.merging import merged_files
+from varlake.sources import journal
 from varlake.sources.lake import read_lakes, write_lake
 from varlake.sources.vcf import scan_vcf
-from varlake.streaming.imports import start_file_import
+from varlake.streaming.imports import merge_arrived, start_file_import
 
 
 def _r(chrom, pos, ref, alt, gt):
@@ -108,3 +112,54 @@ def test_stream_import_restarts_without_loss_or_repeat(spark, tables, tmp_path):
     run()
     run()
     assert rows_of_spark(read_lakes(spark, roots)) == rows_of_spark(_logged_lake(spark, tables))
+
+
+def _lake_of(spark, paths):
+    lines = spark.createDataFrame([(p, x) for p in paths for x in FILES[p]], S.VCF_LINES)
+    return to_loci(to_alleles(to_calls(scan_vcf(lines)))).select("assembly", "chrom", "pos_bucket", "pos", "entries")
+
+
+def _tables(spark, paths, log):
+    lines = spark.createDataFrame([(p, x) for p in paths for x in FILES[p]], S.VCF_LINES)
+    return lines, spark.createDataFrame(log, S.VCF_FILES)
+
+
+def test_late_files_of_an_applied_batch_are_merged(spark, tmp_path):
+    names = sorted(FILES)
+    base, roots = str(tmp_path), {"hg38": str(tmp_path / "lakes" / "hg38")}
+    log = [(names[0], T0, 1), (names[1], T0, 2), (names[2], T0, 2)]
+    # The third file is logged, but its lines come later; the fourth is logged later, under the first batch.
+    apply_batches(spark, *_tables(spark, names[:2], log), base, roots)
+    assert rows_of_spark(read_lakes(spark, roots)) == rows_of_spark(_lake_of(spark, names[:2]))
+    apply_batches(spark, *_tables(spark, names[:4], [*log, (names[3], T0, 1)]), base, roots)
+    assert rows_of_spark(read_lakes(spark, roots)) == rows_of_spark(_lake_of(spark, names[:4]))
+    assert {r.file_path for r in merged_files(spark, base).collect()} == set(names[:4])
+    status = {r.import_batch: r.samples_num for r in spark.read.json(str(tmp_path / "status" / "*")).collect()}
+    assert status == {1: 2, 2: 4}
+
+
+@pytest.mark.parametrize("moment", ["partition lost", "before publishing"])
+def test_a_merge_stopped_while_it_replaces_partitions_loses_nothing(spark, tmp_path, monkeypatch, moment):
+    names = sorted(FILES)
+    base, roots = str(tmp_path), {"hg38": str(tmp_path / "lakes" / "hg38")}
+    merge_arrived_of(spark, names[:1], base, roots)
+    publish = journal.publish
+
+    def stopped(*args):
+        if moment == "partition lost":
+            # As if the run ended between deleting a partition and writing it.
+            shutil.rmtree(tmp_path / "lakes" / "hg38" / "chrom=chr6")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(journal, "publish", stopped)
+    with pytest.raises(RuntimeError):
+        merge_arrived_of(spark, names[:2], base, roots)
+    monkeypatch.setattr(journal, "publish", publish)
+    # By now a third file has arrived as well.
+    merge_arrived_of(spark, names[:3], base, roots)
+    assert rows_of_spark(read_lakes(spark, roots)) == rows_of_spark(_lake_of(spark, names[:3]))
+
+
+def merge_arrived_of(spark, names, base, roots):
+    spark.createDataFrame([(n,) for n in names], "file_path string").write.mode("overwrite").parquet(f"{base}/arrived/batch=0")
+    merge_arrived(spark, _tables(spark, names, [(names[0], T0, 1)])[0], roots, base)

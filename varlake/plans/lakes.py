@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varlake.operators.layout import assert_layout, layout_check, partition_stats
 from varlake.plans.imports import ImportResult, import_vcfs
+from varlake.plans.merging import STATS_FOLDER
 from varlake.sources import fs
 from varlake.sources.lake import read_lakes, read_staged, read_stats, write_stats
 from varlake.sources.tables import load_catalog, read_table, table_path
 
 _IMPORTED = "_IMPORTED"
 UNFINISHED = "unfinished"
-STATS_FOLDER = "bucket_stats"
 
 
 def dataset_dir(spark: SparkSession, tables_dir: str) -> str:

@@ -384,20 +384,18 @@ def _stream_dir(spark: SparkSession, tables_dir: str, job: str, table: str) -> s
 def stream_import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lakes kept current by importing arrived files as a stream; resumes from its checkpoint."""
     from varlake.sources import fs
-    from varlake.streaming.imports import start_file_import
+    from varlake.streaming.imports import merge_arrived, start_file_import
     from varlake.streaming.sources import stream_table
 
     base = _stream_dir(spark, tables_dir, "stream-files", "vcf_files")
     roots = L.own_roots(spark, tables_dir, base)
+    lines = _lines(spark, tables_dir)
     query = start_file_import(
-        spark,
-        stream_table(spark, tables_dir, "vcf_files"),
-        _lines(spark, tables_dir),
-        roots,
-        fs.join(base, "_checkpoint"),
-        base,
+        spark, stream_table(spark, tables_dir, "vcf_files"), lines, roots, fs.join(base, "_checkpoint"), base
     )
     query.awaitTermination()
+    # Lines can also come when no further file arrives.
+    merge_arrived(spark, lines, roots, base)
     return read_lakes(spark, roots)
 
 

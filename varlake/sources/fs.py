@@ -45,6 +45,14 @@ def listing(spark: SparkSession, paths: list[str]) -> list[str]:
     return sorted(parts)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it doesn't exist."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def signature(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths``.
 

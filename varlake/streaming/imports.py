@@ -1,12 +1,12 @@
 """Importing VCF files continuously as they land.
 
-The arrival log is read as a stream.  A streaming de-duplication on the
-file path keeps the set of files already taken in the query's checkpointed
-state, so a re-delivered file brings nothing new and a restart neither
-loses nor repeats a file.  Each micro-batch takes the lines of its new
-files and merges their alleles into the lake partitions they touch (the
-same merge as the weekly batches).  Merging is idempotent, so a
-micro-batch replayed after a failure leaves the lakes unchanged.
+The arrival log is read as a stream.  Each micro-batch adds its file paths to
+a list of arrived files and merges those that have lines and aren't merged yet
+(the same merge as the weekly batches, see ``varlake.plans.merging``).  A file
+delivered again brings nothing new, and one whose lines come after its arrival
+stays on the list until they do.  A merge that a stop interrupted is completed
+from its staged copy before the next one begins, so a replayed micro-batch
+neither loses nor repeats a file.
 """
 
 from __future__ import annotations
@@ -14,22 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varlake.operators.merge import alleles_of_lines, merged_partitions
+from varlake.plans.merging import complete_open_merges, merge_files, waiting_files
 from varlake.sources import fs
-from varlake.sources.lake import publish_staged, read_lakes
 
+ARRIVED = "arrived"
 
-def merge_files_batch(
-    spark: SparkSession, lines: DataFrame, roots: dict[str, str], work_dir: str, arrived: DataFrame
-) -> None:
-    """Merge the lines of the files in ``arrived`` into the lakes ``roots``."""
-    paths = arrived.select("file_path").distinct()
-    new = alleles_of_lines(lines.join(paths, "file_path", "left_semi"), sorted(roots))
-    merged = merged_partitions(read_lakes(spark, roots), new)
-    staging = fs.join(work_dir, "_staging", fs.run_id())
-    merged.write.mode("overwrite").partitionBy("assembly").parquet(staging)
-    publish_staged(spark, staging, roots, whole=False)
-    fs.delete_own(spark, staging)
+
+def merge_arrived(spark: SparkSession, lines: DataFrame, roots: dict[str, str], work_dir: str) -> None:
+    """Merge all files that have arrived, have lines and aren't in the lakes ``roots`` yet."""
+    complete_open_merges(spark, work_dir, roots)
+    path = fs.join(work_dir, ARRIVED)
+    if not fs.exists(spark, path):
+        return
+    arrived = spark.read.schema("file_path string").parquet(path).distinct()
+    fs.ensure_checkpoint_dir(spark)
+    waiting = waiting_files(spark, work_dir, arrived, lines).checkpoint()
+    if not waiting.isEmpty():
+        merge_files(spark, work_dir, roots, waiting, lines)
 
 
 def start_file_import(
@@ -46,12 +47,13 @@ def start_file_import(
     ``arrivals`` is a streaming frame with ``file_path``; ``lines`` is the
     static ``(file_path, line)`` store the files' lines are read from.
     """
-    fresh = arrivals.select("file_path").where(F.col("file_path").isNotNull()).dropDuplicates(["file_path"])
+    paths = arrivals.select("file_path").where(F.col("file_path").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_files_batch(spark, lines, roots, work_dir, batch)
+        batch.distinct().write.mode("overwrite").parquet(fs.join(work_dir, ARRIVED, f"batch={batch_id}"))
+        merge_arrived(spark, lines, roots, work_dir)
 
-    writer = fresh.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = paths.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
