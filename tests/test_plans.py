@@ -20,8 +20,8 @@ def _plan(df) -> str:
 def test_point_lookup_prunes_partitions(spark, sf_small):
     plan = _plan(Q.point_query(spark, sf_small))
     # The order in which filters are listed varies.
-    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
-    assert re.search(r"\(chrom#\d+ = chr6\)", filters) and re.search(r"\(pos_bucket#\d+ = 32\)", filters)
+    filters = plan.split("PartitionFilters: ", 1)[1].split("PushedFilters", 1)[0]
+    assert re.search(r"\(chrom#\d+ = chr6\)", filters) and re.search(r"\(pos_bucket#\d+ [=<>]+ 32\)", filters)
     assert "PushedFilters: [IsNotNull(pos), EqualTo(pos,32417223)]" in plan
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varlake.functions.columns import assembly_of
-from varlake.operators import batch, cohort, layout, lookup, quality
+from varlake.operators import batch, changes, cohort, layout, lookup, quality
 from varlake.operators import merge as merge_ops
 from varlake.operators import status as status_ops
 from varlake.operators.alleles import to_alleles
@@ -372,6 +372,13 @@ def batch_locus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def changed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past requests whose answer later weekly batches have changed, with the batches that did."""
+    names = _assemblies(spark, tables_dir)
+    members = merge_ops.dated_members(_lines(spark, tables_dir), read_table(spark, tables_dir, "vcf_files"), names)
+    return changes.changed_answers(_parsed(spark, tables_dir), members, names)
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------

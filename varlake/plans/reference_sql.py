@@ -592,3 +592,18 @@ FROM req GROUP BY ALL"""
 # The streams must end where their batch counterparts are.
 STREAM_ANSWER_REQUESTS_SQL = ANSWER_REQUESTS_SQL
 STREAM_IMPORT_FILES_SQL = LAKE_BATCH_MERGE_SQL
+
+# Every request against every later change, pair by pair.
+CHANGED_ANSWERS_SQL = (
+    "WITH changes AS MATERIALIZED ("
+    + BATCH_LOCUS_CHANGES_SQL
+    + "),\nparsed AS MATERIALIZED ("
+    + REQUEST_PARSE_SQL
+    + """)
+SELECT r.request_id, count(DISTINCT c.pos) AS changed_loci, min(c.import_batch) AS first_batch, max(c.import_batch) AS last_batch
+FROM requests r
+JOIN parsed p ON p.request_id = r.request_id AND p.kind <> 'invalid'
+JOIN changes c ON c.assembly = r.assembly AND c.chrom = p.chrom AND c.pos >= p.lo AND c.pos <= coalesce(p.hi, p.lo)
+    AND TIMESTAMP '2026-01-05' + to_days(7 * c.import_batch) > r.received_at::TIMESTAMP
+GROUP BY r.request_id"""
+)
