@@ -8,6 +8,8 @@ Parquet tables ``vcf_lines``, ``vcf_files``, ``requests`` and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ DEFAULT_POS = 32417223
 DEFAULT_LO = 31500000
 DEFAULT_HI = 33500000
 
+# Samples withdrawn by default: the control that a tenth of all lines belong to, and an ordinary one.
+WITHDRAWN = ("VXREF0001", "VX0000002")
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vcf_lines")
@@ -379,6 +384,24 @@ def changed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.changed_answers(_parsed(spark, tables_dir), members, names)
 
 
+def withdraw_samples(spark: SparkSession, tables_dir: str, sample_ids: tuple[str, ...] = WITHDRAWN) -> DataFrame:
+    """The lakes after some samples were withdrawn from them.
+
+    Works on a copy of the imported lakes, one for each set of samples, so
+    that lookups keep theirs.
+    """
+    from varlake.plans.withdrawal import copy_lakes, withdraw
+    from varlake.sources import fs
+
+    chosen = hashlib.sha1("\n".join(sorted(sample_ids)).encode()).hexdigest()[:12]
+    source = L.ensure_lakes(spark, tables_dir)
+    base = fs.join(L.dataset_dir(spark, tables_dir), f"withdrawn-{chosen}")
+    roots = L.own_roots(spark, tables_dir, base)
+    copy_lakes(spark, source, roots, base)
+    withdraw(spark, roots, base, list(sample_ids))
+    return read_lakes(spark, roots)
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------

@@ -78,12 +78,23 @@ def merge_partitions(loci: DataFrame, root: str) -> None:
     )
 
 
-def read_lake(spark: SparkSession, root: str) -> DataFrame:
-    """One lake as (chrom, pos_bucket, pos, entries); empty if nothing is there."""
-    if not fs.exists(spark, root):
-        return spark.createDataFrame([], LOCUS).select("chrom", "pos_bucket", "pos", "entries")
-    rows = spark.read.schema(f"{LOCUS_SQL}, nameless boolean").parquet(root)
+def read_lake(spark: SparkSession, root: str, folders: list[str] | None = None, with_folder: bool = False) -> DataFrame:
+    """One lake as (chrom, pos_bucket, pos, entries); empty if nothing is there.
+
+    ``folders`` reads only these partition folders.  ``with_folder`` adds the
+    ``folder`` each row lies in.
+    """
+    if not fs.exists(spark, root) or folders == []:
+        empty = spark.createDataFrame([], LOCUS).select("chrom", "pos_bucket", "pos", "entries")
+        return empty.withColumn("folder", F.lit(None).cast("string")) if with_folder else empty
+    reader = spark.read.schema(f"{LOCUS_SQL}, nameless boolean")
+    rows = reader.option("basePath", root).parquet(*folders) if folders else reader.parquet(root)
     columns = ["chrom", "pos_bucket", "pos", "entries"]
+    if with_folder:
+        # File addresses are encoded, and so are names inside them.
+        address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        rows = rows.select("*", F.regexp_extract(address, "^(.*)/[^/]*$", 1).alias("folder"))
+        columns.append("folder")
     # Two branches, so that filters on named chromosomes still choose folders.
     unnamed = rows.where("chrom IS NULL").withColumn("chrom", F.when(F.col("nameless"), F.lit("")))
     return rows.where("chrom IS NOT NULL").select(*columns).unionByName(unnamed.select(*columns))
