@@ -44,6 +44,7 @@ CASES = [
     ("lake_batch_merge", R.LAKE_BATCH_MERGE_SQL),
     ("status_history", R.STATUS_HISTORY_SQL),
     ("batch_locus_changes", R.BATCH_LOCUS_CHANGES_SQL),
+    ("withdraw_samples", R.WITHDRAW_SAMPLES_SQL),
     ("changed_answers", R.CHANGED_ANSWERS_SQL),
     ("stream_import_files", R.STREAM_IMPORT_FILES_SQL),
     ("stream_answer_requests", R.STREAM_ANSWER_REQUESTS_SQL),

@@ -59,10 +59,21 @@ def log_status(
     return update_date
 
 
+def import_landing(
+    spark: SparkSession, landing: str, roots: dict[str, str], status_path: str, staging_dir: str, now: str | None = None
+) -> ImportResult:
+    """Import the files ``<landing>/<sample>/<assembly>/*`` of each assembly of ``roots``, and no others.
+
+    An assembly without such files gets an empty lake.
+    """
+    globs = [fs.join(landing, "*", assembly) for assembly in sorted(roots)]
+    return import_files(spark, [g for g in globs if fs.matches(spark, g)], roots, status_path, staging_dir, now)
+
+
 def import_files(
-    spark: SparkSession, path: str, roots: dict[str, str], status_path: str, staging_dir: str, now: str | None = None
+    spark: SparkSession, path: str | list[str], roots: dict[str, str], status_path: str, staging_dir: str, now: str | None = None
 ) -> ImportResult:
-    """As ``import_vcfs``, from VCF files: ``path`` is a file, a folder or a glob, plain or gzip."""
+    """As ``import_vcfs``, from VCF files: ``path`` is a file, a folder, a glob or a list of them, plain or gzip."""
     return import_vcfs(spark, read_vcf_text(spark, path), roots, status_path, staging_dir, now)
 
 

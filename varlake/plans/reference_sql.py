@@ -607,3 +607,14 @@ JOIN changes c ON c.assembly = r.assembly AND c.chrom = p.chrom AND c.pos >= p.l
     AND TIMESTAMP '2026-01-05' + to_days(7 * c.import_batch) > r.received_at::TIMESTAMP
 GROUP BY r.request_id"""
 )
+
+# An import of everyone else's files.
+WITHDRAW_SAMPLES_SQL = (
+    """WITH vcf_lines AS (
+    SELECT * FROM main.vcf_lines
+    WHERE split_part(split_part(file_path, '/', -1), '.', 1) NOT IN ('VXREF0001', 'VX0000002')
+)
+SELECT * FROM ("""
+    + IMPORT_VCF_LAKE_SQL
+    + ")"
+)

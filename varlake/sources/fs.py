@@ -45,6 +45,12 @@ def listing(spark: SparkSession, paths: list[str]) -> list[str]:
     return sorted(parts)
 
 
+def matches(spark: SparkSession, glob: str) -> bool:
+    """Whether anything exists under a path with wildcards."""
+    fs, hpath = _path(spark, glob)
+    return bool(fs.globStatus(hpath))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, sorted; none if it doesn't exist."""
     fs, hpath = _path(spark, path)

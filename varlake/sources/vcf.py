@@ -17,23 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varlake.functions.columns import is_data_line, tab_field
-from varlake.schema import VCF_FIELDS
+from varlake.schema import VCF_FIELDS, VCF_LINES
 
 
-def read_vcf_text(spark: SparkSession, path: str) -> DataFrame:
+def read_vcf_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of VCF files under ``path`` as ``(file_path, line)``.
 
-    A gzip file is read whole by one task.  BGZF files named ``.bgz`` would be
+    ``path`` is a file, a folder or a glob, or a list of these.  A line feed, a
+    carriage return or both together end a line.  A gzip file is read by one
+    task, to the end of its last member.  BGZF files named ``.bgz`` would be
     read as raw bytes without error, so they are refused.
     """
-    if path.endswith(".bgz"):
+    paths = [path] if isinstance(path, str) else path
+    if not paths:
+        return spark.createDataFrame([], VCF_LINES)
+    if any(p.endswith(".bgz") for p in paths):
         raise ValueError("BGZF files (.bgz) are not supported; rename to .gz")
-    df = spark.read.text(path)
+    df = spark.read.text(paths)
     if any(f.endswith(".bgz") for f in df.inputFiles()):
         raise ValueError("BGZF files (.bgz) are not supported; rename to .gz")
-    return df.select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
-    )
+    # File addresses are encoded; sample ids come from the names as they are.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.select(address.alias("file_path"), F.col("value").alias("line"))
 
 
 def scan_vcf(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
