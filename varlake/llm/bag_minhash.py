@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ ROWS = 5
 # Characters of text signed or compared at a time.
 RUN_CHARS = 3_000_000
 
-# Texts on each side of a block of pairs.
+# Texts in a block of a large bucket; a task compares two blocks at a time.
 BLOCK_TEXTS = 256
 
 REMEMBERED_WORDS = 1_000_000
@@ -219,23 +218,29 @@ def overlaps(rows: list[str], a: np.ndarray, b: np.ndarray, hashes: WordHashes)
     return result
 
 
-def similar_in_blocks(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Like ``similar``, for many pairs of the same texts: these are sent once per block of pairs."""
-    pairs = saved(pairs)
-    blocks = F.lit(1 + pairs.agg(F.approx_count_distinct("a")).first()[0] // BLOCK_TEXTS)
-    cells = pairs.select(F.pmod(F.xxhash64("a"), blocks).alias("x"), F.pmod(F.xxhash64("b"), blocks).alias("y"), "a", "b")
-    involved = cells.select("x", "y", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = docs.select("doc_id", "text").join(involved.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sent = involved.join(known, "doc_id").select(F.col("x").alias("at_x"), F.col("y").alias("at_y"), "doc_id", "text")
+def links_apart(cells: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between the texts of each cell that are in different classes.
 
-    def compare(cell: pa.Table, known: pa.Table) -> pa.Table:
-        ids = known["doc_id"].combine_chunks()
-        a, b = (pc.index_in(cell[c].combine_chunks(), ids).to_numpy(zero_copy_only=False) for c in "ab")
-        keep = overlaps(known["text"].to_pylist(), a, b, WordHashes.of_worker()) >= similarity
-        return cell.select(["a", "b"]).filter(pa.array(keep))
+    Every pair is compared once, in the first band it shares, and only links
+    leave a task: pairs are never rows of a table.
+    """
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return cells.groupBy("x", "y").cogroup(sent.groupBy("at_x", "at_y")).applyInArrow(compare, f"a {kind}, b {kind}")
+    def compare(cell: pa.Table) -> pa.Table:
+        bands = np.stack([x.values.to_numpy() for x in cell["bands"]])
+        root = cell["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        size, block = (cell[c].to_numpy() for c in ("size", "block"))
+        a, b = np.triu_indices(len(root), 1)
+        fits = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b])
+        here = (block[a] != block[b]) | (cell["low"][0].as_py() == cell["high"][0].as_py())
+        chosen = np.flatnonzero((root[a] != root[b]) & fits & here)
+        for band in range(cell["band"][0].as_py()):
+            chosen = chosen[bands[a[chosen], band] != bands[b[chosen], band]]
+        a, b = a[chosen], b[chosen]
+        near = overlaps(cell["text"].to_pylist(), a, b, WordHashes.of_worker()) >= similarity if len(a) else np.zeros(0, dtype=bool)
+        return pa.table({"a": cell["doc"].take(pa.array(a[near])), "b": cell["doc"].take(pa.array(b[near]))})
+
+    kind = cells.schema["doc"].dataType.simpleString()
+    return cells.groupBy("band", "key", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -256,11 +261,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     bands, as the original of many edited copies does.  Members that this
     leaves outside the leader's class are put into finer buckets, by keys of
     two bands and without the first leaders, and compared with the leader of
-    each: so copies of an edited copy find it.  What both leave in different
-    classes of one bucket is compared pair by pair, so every pair that shares
-    a band is either compared or already in one class.  Many texts on one page
-    template, alike but below the bound, make such pairs in the square of
-    their number.
+    each: so copies of an edited copy find it.  Buckets that both leave with
+    several classes are compared whole, block by block inside the tasks, so
+    every pair that shares a band is either compared or already in one class.
     """
     signed = saved(sign(docs))
     worded = signed.where("size > 0 and doc_id is not null")
@@ -298,7 +301,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("root").alias("leader_root")), F.struct(-F.col("degree"), "doc"))
     rest = fine.join(fine.groupBy("key").agg(chief.alias("chief")), "key").select("doc", "size", "root", "chief.*").where("root != leader_root")
     links = saved(links.union(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity)))
-    links = links.union(similar_in_blocks(_pairs_apart(led, saved(components(links)), similarity), docs, similarity))
+    cells = saved(_cells_apart(led, saved(components(links))))
+    involved = cells.select("doc").distinct()
+    known = docs.select(F.col("doc_id").alias("doc"), "text").join(involved, "doc", "left_semi").dropDuplicates(["doc"])
+    signed_bands = first.select("doc", "bag.bands").join(involved, "doc", "left_semi")
+    links = links.union(links_apart(cells.join(signed_bands, "doc").join(known, "doc"), similarity))
 
     doc_class = components(links).select(F.col("node").alias("doc"), F.col("root").alias("class"))
     by_copy = first.select("copy", "doc").join(doc_class, "doc", "left").select("copy", F.coalesce("class", "doc").alias("class"))
@@ -319,11 +326,11 @@ def _with_degree(bucket: DataFrame) -> DataFrame:
     return bucket.join(bucket.groupBy("doc").agg(F.sum("n").alias("degree")), "doc")
 
 
-def _pairs_apart(led: DataFrame, root: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a bucket that are in different classes, less those with its leader.
+def _cells_apart(led: DataFrame, root: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, in cells that one task can compare.
 
-    One of each pair is outside the leader's class, so a large class is only
-    joined with the others of its buckets and never with itself.
+    A bucket of more than ``BLOCK_TEXTS`` members is cut into blocks, and every
+    two blocks make a cell.  Leaders were compared with all members before.
     """
     member = (
         led.where("doc != leader")
@@ -332,9 +339,12 @@ def _pairs_apart(led: DataFrame, root: DataFrame, similarity: float) -> DataFram
         .select("band", "key", "doc", "size", F.coalesce("root", "doc").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root"))
     )
     member = saved(member)
-    outside = member.where("root != leader_root").select("band", "key", F.col("doc").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
-    both = outside.join(member, ["band", "key"]).where("root != other_root")
-    return _pairs(both, "doc", "other", "size", "other_size", similarity)
+    apart = member.groupBy("band", "key").agg(F.count("*").alias("n"), F.max(F.col("root") != F.col("leader_root")).alias("apart"))
+    blocks = apart.where("apart and n > 1").select("band", "key", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    placed = member.join(blocks, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc", "size", "root"
+    )
 
 
 def _pairs(rows: DataFrame, a: str, b: str, size_a: str, size_b: str, similarity: float) -> DataFrame:
