@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varlake.llm.common import join_counted, saved
+from varlake.llm.spans import named
 
 RUN_SENTENCES = 2
 
@@ -108,7 +109,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     split = docs.where("doc_id is not null and text is not null").select("doc_id", key.alias("key"), sentences(F.col("text")).alias("parts"))
     several, alone = run_hashes(parts)
     # Eight bytes for each sentence are kept, so that texts are split once to find repeats.
-    hashed = saved(split.select("doc_id", "key", several.alias("several"), alone.alias("alone")))
+    hashed = saved(split.select("doc_id", "key", F.size("parts").alias("n"), several.alias("several"), alone.alias("alone")))
     runs = hashed.select("doc_id", "key", F.inline(run_rows(F.col("several"), F.col("alone"))))
     total = hashed.agg(F.sum(F.size("several") + F.size("alone"))).first()[0] or 0
     first = saved(runs.groupBy("hash").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"), F.count("*").alias("places")).where("places > 1"))
@@ -118,16 +119,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "key")
         .agg(F.collect_set(F.struct("at", "n")).alias("repeated"))
     )
+    facts = hashed.groupBy("doc_id", "key").agg(F.first("n").alias("n")).join(saved(again), ["doc_id", "key"], "left")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", key.alias("key"))
-    found = (
-        rows.join(saved(again), ["doc_id", "key"], "left")
-        .withColumn("parts", sentences(F.coalesce("row.text", F.lit(""))))
-        .withColumn("gone", F.when(F.col("repeated").isNull(), F.array().cast("array<int>")).otherwise(passages(parts, F.col("repeated"))))
-    )
-    rest = F.array_join(F.filter("parts", lambda _, i: ~F.array_contains("gone", i)), "")
-    text = F.when(F.size("gone") > 0, rest).otherwise(F.col("row.text"))
+
+    def cut(parts: Column) -> Column:
+        def less(gone: Column) -> Column:
+            rest = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains(gone, i)), "")
+            return F.struct(F.size(gone).alias("n"), F.when(F.size(gone) > 0, rest).alias("text"))
+
+        return named(passages(parts, F.col("repeated")), less)
+
+    # Only texts with repeated runs are split again.
+    text = F.col("row.text")
+    found = rows.join(facts, ["doc_id", "key"], "left").withColumn("cut", F.when(F.col("repeated").isNotNull(), named(sentences(text), cut)))
+    shorter = F.when(F.col("cut.n") > 0, F.col("cut.text")).otherwise(text)
     return found.select(
-        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("n_sentences", "n_removed")],
-        F.when(F.col("row.text") != "", F.size("parts")).otherwise(0).alias("n_sentences"),
-        F.size("gone").alias("n_removed"),
+        *[(shorter if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("n_sentences", "n_removed")],
+        F.when(text != "", F.coalesce("n", F.size(sentences(text)))).otherwise(0).alias("n_sentences"),
+        F.coalesce("cut.n", F.lit(0)).alias("n_removed"),
     )
