@@ -18,6 +18,9 @@ CASES = [
     ("allele_carrier_counts", R.ALLELE_CARRIER_COUNTS_SQL),
     ("private_alleles", R.PRIVATE_ALLELES_SQL),
     ("shared_allele_pairs", R.SHARED_ALLELE_PAIRS_SQL),
+    ("case_control_alleles", R.CASE_CONTROL_ALLELES_SQL),
+    ("homozygous_runs", R.HOMOZYGOUS_RUNS_SQL),
+    ("export_frequency_vcf", R.EXPORT_FREQUENCY_VCF_SQL),
     ("bucket_density", R.BUCKET_DENSITY_SQL),
     ("duplicate_calls", R.DUPLICATE_CALLS_SQL),
     ("line_quarantine", R.LINE_QUARANTINE_SQL),

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varlake.functions.columns import assembly_of
-from varlake.operators import batch, changes, cohort, layout, lookup, quality
+from varlake.operators import association, batch, changes, cohort, frequency, homozygosity, layout, lookup, quality
 from varlake.operators import merge as merge_ops
 from varlake.operators import status as status_ops
 from varlake.operators.alleles import to_alleles
@@ -23,10 +23,12 @@ from varlake.operators.requests import late_requests, parse_requests, request_ke
 from varlake.plans import lakes as L
 from varlake.plans.imports import log_status
 from varlake.schema import DEFAULT_LIMIT, QUARANTINE
+from varlake.sources import fs
 from varlake.sources.lake import read_lakes
 from varlake.sources.status import read_status
 from varlake.sources.tables import load_catalog, read_table
 from varlake.sources.vcf import scan_vcf
+from varlake.sources.vcf_export import write_vcf
 
 # Default lookups: the densest region of the data, on hg38.
 DEFAULT_ASSEMBLY = "hg38"
@@ -268,6 +270,37 @@ def multiallelic_loci(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.multiallelic(L.lakes_of(spark, tables_dir))
 
 
+def case_control_alleles(spark: SparkSession, tables_dir: str, cases: Column | None = None) -> DataFrame:
+    """Whether cases carry an allele more or less often than controls, for every allele.
+
+    ``cases`` tells cases by ``sample_id``.  The tables hold no diagnosis, so
+    by default samples whose id ends in an odd digit stand in for them.
+    """
+    if cases is None:
+        cases = F.right("sample_id", F.lit(1)).isin("1", "3", "5", "7", "9")
+    return association.case_control(catalog_calls(spark, tables_dir), cases)
+
+
+def homozygous_runs(spark: SparkSession, tables_dir: str, least_span: int = homozygosity.LEAST_SPAN) -> DataFrame:
+    """Each sample's long stretches without a heterozygous call."""
+    return homozygosity.homozygous_runs(catalog_calls(spark, tables_dir), least_span)
+
+
+def export_frequency_vcf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each assembly's allele counts as a VCF file that names no sample; return the records.
+
+    The files, ``<assembly>.vcf``, and the table of their records lie in a new
+    folder beside the lakes.
+    """
+    folder = fs.join(L.dataset_dir(spark, tables_dir), f"frequencies-{fs.run_id()}")
+    table = fs.join(folder, "records")
+    frequency.frequency_records(catalog_calls(spark, tables_dir)).write.parquet(table)
+    records = spark.read.parquet(table)
+    for assembly in _assemblies(spark, tables_dir):
+        write_vcf(records.where(F.col("assembly") == assembly), fs.join(folder, f"{assembly}.vcf"))
+    return records
+
+
 # ---------------------------------------------------------------------------
 # Lake layout
 # ---------------------------------------------------------------------------
@@ -391,7 +424,6 @@ def withdraw_samples(spark: SparkSession, tables_dir: str, sample_ids: tuple[str
     that lookups keep theirs.
     """
     from varlake.plans.withdrawal import copy_lakes, withdraw
-    from varlake.sources import fs
 
     chosen = hashlib.sha1("\n".join(sorted(sample_ids)).encode()).hexdigest()[:12]
     source = L.ensure_lakes(spark, tables_dir)
@@ -413,7 +445,6 @@ def _stream_dir(spark: SparkSession, tables_dir: str, job: str, table: str) -> s
 
 def stream_import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lakes kept current by importing arrived files as a stream; resumes from its checkpoint."""
-    from varlake.sources import fs
     from varlake.streaming.imports import merge_arrived, start_file_import
     from varlake.streaming.sources import stream_table
 
@@ -431,7 +462,6 @@ def stream_import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses written as requests stream in; resumes from its checkpoint."""
-    from varlake.sources import fs
     from varlake.streaming.requests import read_responses, start_request_answers
     from varlake.streaming.sources import stream_table
 
@@ -451,7 +481,6 @@ def stream_answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_rate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly request counts per caller-named assembly, kept in streaming state."""
-    from varlake.sources import fs
     from varlake.streaming.requests import read_rate_windows, start_rate_windows
     from varlake.streaming.sources import stream_table
 

@@ -618,3 +618,79 @@ SELECT * FROM ("""
     + IMPORT_VCF_LAKE_SQL
     + ")"
 )
+
+HOMOZYGOUS_RUNS_SQL = (
+    "WITH "
+    + _CALLS
+    + """,
+sites AS (
+  SELECT assembly, sample_id, chrom, pos, bool_and(is_hom) AS hom FROM ccalls WHERE pos IS NOT NULL GROUP BY ALL
+),
+numbered AS (
+  SELECT *, count_if(NOT hom) OVER (PARTITION BY assembly, sample_id, chrom ORDER BY pos) AS run FROM sites
+)
+SELECT assembly, sample_id, chrom, min(pos) AS start_pos, max(pos) AS end_pos, count(*) AS positions
+FROM numbered WHERE hom
+GROUP BY assembly, sample_id, chrom, run
+HAVING max(pos)::BIGINT - min(pos) >= 1000000"""
+)
+
+# Likelihoods from factorials, one row per possible table.
+CASE_CONTROL_ALLELES_SQL = (
+    "WITH "
+    + _CALLS
+    + """,
+marked AS (SELECT *, regexp_matches(sample_id, '[13579]$') AS is_case FROM ccalls),
+carriers AS (
+  SELECT assembly, chrom, pos, ref, alt,
+         count(DISTINCT sample_id) FILTER (WHERE is_case) AS a, count(DISTINCT sample_id) FILTER (WHERE NOT is_case) AS b
+  FROM marked GROUP BY ALL
+),
+cohort AS (
+  SELECT assembly, count(DISTINCT sample_id) FILTER (WHERE is_case) AS cases,
+         count(DISTINCT sample_id) FILTER (WHERE NOT is_case) AS controls
+  FROM marked GROUP BY assembly
+),
+pairs AS (SELECT DISTINCT assembly, a, b, a + b AS k, cases, controls FROM carriers JOIN cohort USING (assembly)),
+possible AS (SELECT *, unnest(range(greatest(0, k - controls), least(k, cases) + 1)) AS x FROM pairs),
+likelihoods AS (
+  SELECT *, lgamma(cases + 1) - lgamma(x + 1) - lgamma(cases - x + 1)
+            + lgamma(controls + 1) - lgamma(k - x + 1) - lgamma(controls - k + x + 1)
+            - lgamma(cases + controls + 1) + lgamma(k + 1) + lgamma(cases + controls - k + 1) AS l
+  FROM possible
+),
+observed AS (SELECT *, max(l) FILTER (WHERE x = a) OVER (PARTITION BY assembly, a, b) AS seen FROM likelihoods),
+tests AS (
+  SELECT assembly, a, b, least(1, sum(exp(l)) FILTER (WHERE l <= seen + 1e-7)) AS p FROM observed GROUP BY assembly, a, b
+),
+tested AS (SELECT * FROM carriers JOIN tests USING (assembly, a, b)),
+ranked AS (
+  SELECT *, p * count(*) OVER (PARTITION BY assembly) / count(*) OVER (PARTITION BY assembly ORDER BY p) AS scaled FROM tested
+)
+SELECT assembly, chrom, pos, ref, alt, a AS case_carriers, b AS control_carriers, p AS p_value,
+       least(1, min(scaled) OVER (PARTITION BY assembly ORDER BY p DESC)) AS q_value
+FROM ranked"""
+)
+
+EXPORT_FREQUENCY_VCF_SQL = (
+    "WITH "
+    + _CALLS
+    + """,
+cohort AS (SELECT assembly, 2 * count(DISTINCT sample_id) AS total FROM ccalls GROUP BY assembly),
+numbered AS (
+  SELECT row_number() OVER () AS call, assembly, sample_id, chrom, pos, ref, string_split(alt, ',') AS alts,
+         string_split(replace(replace(split_part(sample_field, ':', 1), chr(13), ''), '|', '/'), '/') AS parts
+  FROM ccalls WHERE chrom <> '' AND pos IS NOT NULL AND ref <> '' AND alt <> ''
+),
+named AS (SELECT *, unnest(alts) AS allele, unnest(range(1, len(alts) + 1)) AS number FROM numbered),
+counted AS (
+  SELECT call, assembly, sample_id, chrom, pos, ref, allele,
+         sum(len(list_filter(parts, lambda part: part = number::VARCHAR))) AS n
+  FROM named WHERE allele <> '' GROUP BY ALL
+),
+per_sample AS (SELECT assembly, sample_id, chrom, pos, ref, allele, max(n) AS n FROM counted GROUP BY ALL),
+sites AS (SELECT assembly, chrom, pos, ref, allele, sum(n)::BIGINT AS copies FROM per_sample GROUP BY ALL HAVING sum(n) > 0)
+SELECT assembly, row_number() OVER (PARTITION BY assembly ORDER BY chrom, pos, ref, allele) AS line_no,
+       concat_ws(chr(9), chrom, pos, '.', ref, allele, '.', '.', 'AC=' || copies || ';AN=' || total) AS line
+FROM sites JOIN cohort USING (assembly)"""
+)
