@@ -57,6 +57,35 @@ def test_names_around_the_article_do_not_hide_it(body, around, article):
     assert templates.main_text(parse(page)[0], set()) == f"Title 1\n{prose(1)}\nRead more on our site"
 
 
+@pytest.mark.parametrize(
+    "before,after",
+    [
+        ('<h2 id="related-work">', "</h2>"),
+        ('<h2 id="social-security">', "</h2>"),
+        ('<section id="related-work">', "</section>"),
+        ('<div class="table-widget">', "</div>"),
+        ("<p><math><mi>", "</mi></math></p>"),
+    ],
+)
+def test_names_made_from_headings_do_not_hide_article_text(before, after):
+    page = html(1, f"<p>{prose(1)}</p>{before}Own words{after}")
+    assert templates.main_text(parse(page)[0], set()) == f"Title 1\n{prose(1)}\nOwn words\nRead more on our site"
+
+
+@pytest.mark.parametrize("aside", ['div class="share-buttons"', 'div id="related-posts"', 'section class="newsletter"', "form", 'div class="ad"', 'section id="comments"', 'div class="post-navigation"'])
+def test_asides_inside_an_article_are_left_out(aside):
+    page = html(1, f"<p>{prose(1)}</p><{aside}><p>Not the article</p></{aside.split()[0]}>")
+    assert templates.main_text(parse(page)[0], set()) == f"Title 1\n{prose(1)}\nRead more on our site"
+
+
+def test_a_form_around_the_whole_page_keeps_its_article():
+    page = html(1, f"<p>{prose(1)}</p><form>Your mail</form>").replace("<body>", '<body><form id="aspnet">').replace("</body>", "</form></body>")
+    assert templates.main_text(parse(page)[0], set()) == f"Title 1\n{prose(1)}\nRead more on our site"
+    old = f'<form><div class="menu">Home</div><div class="content"><p>{prose(2)}</p></div></form>'
+    assert templates.main_text(parse(old)[0], set()) == prose(2)
+    assert parse("<form><p>Name</p></form>")[0] == []
+
+
 def test_copies_on_one_host_keep_their_text(spark):
     rows = [(i, "http://a.example/x", html(1, f"<p>{prose(1)}</p>")) for i in range(12)]
     found = templates.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
@@ -182,6 +211,17 @@ def test_credentials_need_their_other_part(spark):
     assert credentials.without_credentials(docs(spark, ODD)).exceptAll(docs(spark, ODD)).count() == 0
 
 
+def test_usual_notice_gives_version_and_places(spark):
+    notice = (
+        "GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or "
+        "(at your option) any later version."
+    )
+    rows = [(1, notice.format("", 3)), (2, notice.format("Lesser ", "2.1")), (3, "x y " + notice.format("", 2).split(" of the")[0]), (4, "CC BY a b. " * 3)]
+    found = {r.doc_id: r for r in licenses.license_notices(docs(spark, rows)).collect()}
+    assert [found[i].labels for i in (1, 2, 3)] == ["gpl,gpl-3.0-or-later", "gpl,lgpl-2.1-or-later", "gpl,gpl-2.0"]
+    assert [(found[i].n_base, found[i].first_word, found[i].last_word) for i in (1, 2, 3, 4)] == [(1, 1, 1), (1, 2, 2), (1, 3, 3), (3, 0, 8)]
+
+
 def test_licence_inside_another_is_dropped(spark):
     rows = [(1, "Under the GNU General Public License, version 3 or later. All rights reserved"), (2, "cc-by CC BY-NC 4.0"), (3, None)]
     found = {r.doc_id: r for r in licenses.license_notices(docs(spark, rows)).collect()}

@@ -84,9 +84,12 @@ SINGLE = [
 
 
 def version_pattern(version: str) -> str:
-    """``2.0`` as words: ``2``, ``v2`` or ``2 0``; ``2.1`` needs both numbers."""
+    """``2.0`` as words: ``2``, ``v2`` or ``2 0``; ``2.1`` needs both numbers.
+
+    The usual notice names the publisher between licence and version.
+    """
     major, minor = version.split(".")
-    return rf"(?: licen[sc]e)?(?: version)? ?v? ?{major}" + (r"(?: 0)?(?! [1-9](?: |$))" if minor == "0" else f" {minor}")
+    return rf"(?: licen[sc]e)?(?: as published by the free software foundation(?: inc)?(?: either)?)?(?: version)? ?v? ?{major}" + (r"(?: 0)?(?! [1-9](?: |$))" if minor == "0" else f" {minor}")
 
 
 def rules() -> list[tuple[str, str, str, float]]:
@@ -94,7 +97,7 @@ def rules() -> list[tuple[str, str, str, float]]:
     exact, general = [], []
     for label, keyword, name, versions in VERSIONED:
         for v in versions.split():
-            exact.append((f"{label}-{v}-or-later", keyword, name + version_pattern(v) + r" or (?:\(?at your option\)? )?(?:any )?later(?: version)?", 1.0))
+            exact.append((f"{label}-{v}-or-later", keyword, name + version_pattern(v) + r"(?: of the licen[sc]e)? or (?:at your option )?(?:any )?later(?: version)?", 1.0))
             exact.append((f"{label}-{v}", keyword, name + version_pattern(v), 1.0))
         general.append((label, keyword, name + ("" if "licen" in name else " licen[sc]e"), 0.8))
     for terms, spelled in COMMONS.items():
@@ -167,11 +170,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
         .withColumn("_length", F.length("_plain"))
     )
     plain = F.col("_plain")
-    places = {
-        label: F.transform(matches(plain, f"(?i){whole_words(phrase)}"), lambda m: words_before(plain, m["start"]))
-        for phrase, label in PHRASES.items()
-    }
-    nowhere = F.array().cast("array<bigint>")
+    places = {label: F.transform(matches(plain, f"(?i){whole_words(phrase)}"), lambda m: m["start"]) for phrase, label in PHRASES.items()}
+    nowhere = F.array().cast("array<int>")
     found = rows.withColumns({f"_{k}": F.when(F.col("_gate"), v).otherwise(nowhere) for k, v in places.items()}).withColumn(
         "_detected", F.when(F.col("_gate"), detected(plain)).otherwise(F.array().cast("array<struct<label:string,score:double>>"))
     )
@@ -183,8 +183,8 @@ def license_notices(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.when(F.col("_length") == 0, 0).otherwise(words_before(plain, F.col("_length")) + 1).cast("bigint").alias("n_words"),
         F.size(every).cast("bigint").alias("n_base"),
-        F.array_min(every).alias("first_word"),
-        F.array_max(every).alias("last_word"),
+        words_before(plain, F.array_min(every)).alias("first_word"),
+        words_before(plain, F.array_max(every)).alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
         F.greatest(F.coalesce(sure, F.lit(0.0)), F.when(F.size(base) > 0, PHRASE_SCORE).otherwise(0.0)).alias("score"),
