@@ -46,10 +46,10 @@ def test_merge_reads_only_touched_partitions(spark, scratch):
 
 
 def test_outcomes_read_no_carriers(spark, sf_small):
-    from varlake.operators.batch import answer_points
+    from varlake.operators.batch import loci_at
     from varlake.plans import lakes as L
 
-    keys = spark.createDataFrame([("hg38", "point", "chr6", 32417223, None)], "assembly string, kind string, chrom string, lo int, hi int")
+    keys = spark.createDataFrame([("hg38", "point", "chr6", 32417223, None, 32, 32417223)], "assembly string, kind string, chrom string, lo int, hi int, pos_bucket int, pos int")
     lakes = L.lakes_of(spark, sf_small)
-    plan = answer_points(lakes, keys, ["hg38"], read=False)._jdf.queryExecution().executedPlan().toString()
+    plan = loci_at(lakes, keys, ["hg38"], read=False)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<pos:int>" in plan and "entries:array" not in plan.split("ReadSchema", 1)[1]
