@@ -49,6 +49,7 @@ CASES = [
     ("batch_locus_changes", R.BATCH_LOCUS_CHANGES_SQL),
     ("withdraw_samples", R.WITHDRAW_SAMPLES_SQL),
     ("changed_answers", R.CHANGED_ANSWERS_SQL),
+    ("answers_as_received", R.ANSWERS_AS_RECEIVED_SQL),
     ("stream_import_files", R.STREAM_IMPORT_FILES_SQL),
     ("stream_answer_requests", R.STREAM_ANSWER_REQUESTS_SQL),
     ("request_rate_windows", R.REQUEST_RATE_WINDOWS_SQL),

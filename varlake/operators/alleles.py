@@ -21,14 +21,14 @@ ALLELE_KEY = ["assembly", "chrom", "pos", "ref", "alt"]
 LOCUS_KEY = ["assembly", "chrom", "pos_bucket", "pos"]
 
 
-def to_alleles(calls: DataFrame) -> DataFrame:
+def to_alleles(calls: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per allele with sorted distinct ``hom`` and ``het`` samples.
 
     ``pos_bucket`` is a function of ``pos`` and rides along in the key.  A
     sample whose calls disagree (say, through a folded contig) is on both
-    sides.
+    sides.  ``by`` names further columns to keep apart.
     """
-    return calls.groupBy("assembly", "chrom", "pos_bucket", "pos", "ref", "alt").agg(
+    return calls.groupBy(*by, "assembly", "chrom", "pos_bucket", "pos", "ref", "alt").agg(
         F.sort_array(F.collect_set(F.when(F.col("is_hom"), F.col("sample_id")))).alias("hom"),
         F.sort_array(F.collect_set(F.when(~F.col("is_hom"), F.col("sample_id")))).alias("het"),
     )
@@ -44,9 +44,9 @@ def entry(prefix: str = "") -> F.Column:
     )
 
 
-def to_loci(alleles: DataFrame) -> DataFrame:
-    """One lake row per locus, entries sorted by (ref, alt) with null first."""
-    return alleles.groupBy(*LOCUS_KEY).agg(
+def to_loci(alleles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One lake row per locus (and value of ``by``), entries sorted by (ref, alt) with null first."""
+    return alleles.groupBy(*by, *LOCUS_KEY).agg(
         F.sort_array(F.collect_list(entry())).alias("entries")
     )
 
@@ -58,13 +58,14 @@ def explode_entries(loci: DataFrame) -> DataFrame:
     )
 
 
-def merge_alleles(alleles: DataFrame) -> DataFrame:
+def merge_alleles(alleles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Union the sample sets of repeated allele rows into one row per allele.
 
     Used when a lake absorbs a new batch: existing and new allele rows are
     stacked and merged here.  Applying the same rows twice changes nothing.
+    ``by`` names further columns to keep apart.
     """
-    return alleles.groupBy("assembly", "chrom", "pos_bucket", "pos", "ref", "alt").agg(
+    return alleles.groupBy(*by, "assembly", "chrom", "pos_bucket", "pos", "ref", "alt").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("hom")))).alias("hom"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("het")))).alias("het"),
     )

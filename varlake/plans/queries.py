@@ -417,6 +417,24 @@ def changed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.changed_answers(_parsed(spark, tables_dir), members, names)
 
 
+def answers_as_received(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer every request was due when it was received, from the lakes as they stood then.
+
+    The answers are written as one table, which a repeated run replaces whole.
+    """
+    from varlake.operators.history import answers_as_received as answer
+    from varlake.plans.history import logged_batches, record_batches
+    from varlake.sources.history import read_history
+
+    base = L.continuing_dir(spark, tables_dir, "history", ["vcf_lines", "vcf_files"])
+    names, files = _assemblies(spark, tables_dir), read_table(spark, tables_dir, "vcf_files")
+    record_batches(spark, _lines(spark, tables_dir), files, fs.join(base, "layers"), names)
+    answers = answer(read_history(spark, fs.join(base, "layers")), _parsed(spark, tables_dir), logged_batches(files), names)
+    path = fs.join(base, "answers")
+    answers.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(answers.schema).parquet(path)
+
+
 def withdraw_samples(spark: SparkSession, tables_dir: str, sample_ids: tuple[str, ...] = WITHDRAWN) -> DataFrame:
     """The lakes after some samples were withdrawn from them.
 

@@ -608,6 +608,38 @@ JOIN changes c ON c.assembly = r.assembly AND c.chrom = p.chrom AND c.pos >= p.l
 GROUP BY r.request_id"""
 )
 
+# The lakes after every batch, each under the name of its assembly and batch,
+# and the requests sent to the one that was live.
+ANSWERS_AS_RECEIVED_SQL = (
+    "WITH "
+    + _BATCHES
+    + """,
+states AS (
+  SELECT l.line, n.k, regexp_replace(l.file_path, '/([^/]*)/([^/]*)$', '/\\1@' || n.k || '/\\2') AS file_path
+  FROM vcf_lines l JOIN fb USING (file_path) JOIN nums n ON fb.b <= n.k
+),
+asked AS (
+  SELECT request_id, (SELECT max(k) FROM nums WHERE TIMESTAMP '2026-01-05' + to_days(7 * k) <= r.received_at::TIMESTAMP) AS lake_batch
+  FROM main.requests r
+),
+requests AS (
+  SELECT request_id, received_at, assembly || '@' || coalesce(lake_batch, 'none') AS assembly, query
+  FROM main.requests JOIN asked USING (request_id)
+),
+assemblies AS (
+  SELECT assembly || '@' || k AS assembly FROM main.assemblies, (SELECT k::VARCHAR AS k FROM nums UNION ALL SELECT 'none')
+),
+"""
+    + _ANSWERS.replace(_LAKE, _LAKE_T.replace("{src}", "states"))
+    + """
+SELECT request_id, lake_batch,
+       CASE outcome WHEN 'unknown_assembly' THEN 404 WHEN 'invalid' THEN 400 WHEN 'no_partition' THEN 400
+            ELSE 200 END AS status,
+       outcome,
+       CASE WHEN outcome IN ('ok', 'empty') THEN body0 END AS body
+FROM answers JOIN asked USING (request_id)"""
+)
+
 # An import of everyone else's files.
 WITHDRAW_SAMPLES_SQL = (
     """WITH vcf_lines AS (
