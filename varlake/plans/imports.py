@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from varlake.functions.columns import assembly_of
 from varlake.operators.alleles import to_alleles, to_loci
 from varlake.operators.calls import in_catalog, to_calls
+from varlake.operators.joint_calls import joint_alleles
 from varlake.operators.status import import_counts, run_timestamp, stamp
 from varlake.sources import fs
+from varlake.sources.block_gzip import read_block_gzip
 from varlake.sources.lake import publish_staged
 from varlake.sources.status import check_status_path, write_status
 from varlake.sources.tables import catalog_frame
@@ -77,6 +79,16 @@ def import_files(
     return import_vcfs(spark, read_vcf_text(spark, path), roots, status_path, staging_dir, now)
 
 
+def import_joint_files(spark: SparkSession, paths: list[str], roots: dict[str, str], staging_dir: str) -> None:
+    """Import block-compressed files ``.../<assembly>/<file>`` of many samples each, replacing the lakes ``roots``.
+
+    Samples carry an allele only if their genotype says so (see ``joint_alleles``).
+    """
+    loci = to_loci(in_catalog(joint_alleles(read_block_gzip(spark, paths)), sorted(roots)))
+    loci.write.mode("overwrite").partitionBy("assembly").parquet(staging_dir)
+    publish_staged(spark, staging_dir, roots, whole=True)
+
+
 def import_vcfs(
     spark: SparkSession,
     lines: DataFrame,
