@@ -53,3 +53,14 @@ def test_outcomes_read_no_carriers(spark, sf_small):
     lakes = L.lakes_of(spark, sf_small)
     plan = loci_at(lakes, keys, ["hg38"], read=False)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<pos:int>" in plan and "entries:array" not in plan.split("ReadSchema", 1)[1]
+
+
+def test_folders_with_few_loci_are_shared_among_writers(spark, scratch):
+    # Made-up loci: twenty full buckets, then a contig with one locus in each of forty.
+    dense = spark.range(2000).selectExpr("'chr1' AS chrom", "int(id % 20) AS pos_bucket", "int(id % 20 * 1000000 + id) AS pos")
+    sparse = spark.range(40).selectExpr("'odd' AS chrom", "int(id) AS pos_bucket", "int(id * 1000000) AS pos")
+    entries = "array(named_struct('ref', 'A', 'alt', 'C', 'hom', array('Q1'), 'het', array('Q2'))) AS entries"
+    write_lake(dense.unionByName(sparse).selectExpr("*", entries), scratch)
+    writers = [name.split("-")[1] for _, _, names in os.walk(os.path.join(scratch, "chrom=odd")) for name in names if name.startswith("part-")]
+    assert len(writers) == 40
+    assert max(writers.count(w) for w in writers) <= 30

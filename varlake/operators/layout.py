@@ -94,20 +94,15 @@ def layout_check(lakes: DataFrame, assemblies: DataFrame) -> DataFrame:
         "assembly", "chrom", "pos_bucket", "pos",
         misplaced.alias("_misplaced"), unsorted.alias("_unsorted"),
     )
-    per_row = rows.groupBy("assembly").agg(
+    # One scan of the lakes: opening their many files costs more than counting.
+    counts = rows.groupBy("assembly").agg(
         F.count("*").alias("loci"),
         F.count_distinct(F.struct("chrom", "pos_bucket")).alias("partitions"),
         F.sum(F.when(F.col("_misplaced"), 1).otherwise(0)).cast("long").alias("misplaced"),
+        (F.count("*") - F.count_distinct(F.struct("chrom", "pos"))).alias("duplicate_loci"),
         F.sum(F.when(F.col("_unsorted"), 1).otherwise(0)).cast("long").alias("unsorted"),
     )
-    repeats = (
-        rows.groupBy("assembly", "chrom", "pos")
-        .agg(F.count("*").alias("_n"))
-        .groupBy("assembly")
-        .agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_loci"))
-    )
-    cat = assemblies.select("assembly").distinct()
-    out = cat.join(per_row, "assembly", "left").join(repeats, "assembly", "left")
+    out = assemblies.select("assembly").distinct().join(counts, "assembly", "left")
     return out.select(
         "assembly",
         *[

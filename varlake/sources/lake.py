@@ -37,10 +37,15 @@ def _writers(df: DataFrame) -> int:
 
 
 def _laid_out(loci: DataFrame) -> DataFrame:
-    """Rows in the order and with the columns in which they are written."""
+    """Rows in the order and with the columns in which they are written.
+
+    Every folder costs a file, however few rows it holds.  Tasks therefore get
+    folders in an order that mixes them: contigs with a few loci in thousands
+    of folders would otherwise follow each other and land in one task.
+    """
     return (
         loci.select("chrom", "pos_bucket", "pos", "entries", (F.col("chrom") == "").alias("nameless"))
-        .repartitionByRange(_writers(loci), "chrom", "pos_bucket", "pos")
+        .repartitionByRange(_writers(loci), F.xxhash64("chrom", "pos_bucket"), "chrom", "pos_bucket", "pos")
         .sortWithinPartitions("chrom", "pos_bucket", "pos")
     )
 
@@ -50,9 +55,9 @@ def write_lake(loci: DataFrame, root: str) -> None:
 
     The whole previous lake is replaced, so no stale bucket survives; the
     writer forces static overwrite whatever the session default is.  Rows are
-    range-partitioned by locus first: every task writes a contiguous,
-    position-sorted slice, so a dense bucket is split over several tasks and
-    files instead of landing in one.
+    range-partitioned by folder and position first: every task writes whole
+    folders or position-sorted slices of them, so a dense bucket is split over
+    several tasks and files instead of landing in one.
     """
     (
         _laid_out(loci)
