@@ -9,7 +9,7 @@ from tests.tables import T0, vcf_text, write_tables
 from varlake.operators.layout import partition_stats
 from varlake.operators.merge import alleles_of_lines, merged_partitions
 from varlake.plans import queries as Q
-from varlake.sources.lake import read_lakes, write_lake
+from varlake.sources.lake import merge_partitions, read_lakes, write_lake
 
 
 def call(contig: str, pos: int | str, genotype: str = "0/1") -> tuple:
@@ -64,3 +64,12 @@ def test_folders_with_few_loci_are_shared_among_writers(spark, scratch):
     writers = [name.split("-")[1] for _, _, names in os.walk(os.path.join(scratch, "chrom=odd")) for name in names if name.startswith("part-")]
     assert len(writers) == 40
     assert max(writers.count(w) for w in writers) <= 30
+
+
+def test_merged_lakes_have_few_folders(spark, scratch):
+    # Made-up loci, one in each of forty buckets.
+    entries = "array(named_struct('ref', 'A', 'alt', 'C', 'hom', array('Q1'), 'het', array('Q2'))) AS entries"
+    loci = spark.range(40).selectExpr("'chr1' AS chrom", "int(id) AS pos_bucket", "int(id * 1000000) AS pos", entries)
+    merge_partitions(loci, scratch)
+    assert len(os.listdir(os.path.join(scratch, "chrom=chr1"))) == 1
+    assert rows(read_lakes(spark, {"hg38": scratch}).drop("assembly")) == rows(loci)
