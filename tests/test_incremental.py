@@ -163,3 +163,13 @@ def test_a_merge_stopped_while_it_replaces_partitions_loses_nothing(spark, tmp_p
 def merge_arrived_of(spark, names, base, roots):
     spark.createDataFrame([(n,) for n in names], "file_path string").write.mode("overwrite").parquet(f"{base}/arrived/batch=0")
     merge_arrived(spark, _tables(spark, names, [(names[0], T0, 1)])[0], roots, base)
+
+
+def test_steps_are_marked_as_done_without_a_job(spark, tmp_path):
+    spark.sparkContext.setJobGroup("marks", "marks")
+    try:
+        journal.finish(spark, str(tmp_path), "000000001")
+        assert journal.is_done(spark, str(tmp_path), "000000001")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("marks")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
