@@ -99,3 +99,16 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (70, 70)], "a int, b int")
     found = {r.node: r.root for r in components(links).collect()}
     assert found == {i: 1 for i in range(1, 41)} | {50: 50, 60: 50}
+
+
+def test_a_large_class_is_compared_only_with_texts_outside_it(spark):
+    # One bucket: a leader, 2,000 members of its class and two texts outside it.
+    led = spark.range(1, 2003).selectExpr("0 AS band", "7L AS key", "id AS doc", "100L AS size", "0L AS leader", "100L AS leader_size")
+    root = spark.range(0, 2001).selectExpr("id AS node", "0L AS root")
+    cells = bag_minhash._cells_apart(led, root).collect()
+    assert len(cells) < 2 * 2002
+    members = {}
+    for r in cells:
+        members.setdefault((r.low, r.high), set()).add(r.doc)
+    for outside in (2001, 2002):
+        assert set().union(*(m for m in members.values() if outside in m)) == set(range(1, 2003))

@@ -35,12 +35,13 @@ BANDS = 24
 ROWS = 5
 
 # Characters of text signed or compared at a time.
-RUN_CHARS = 3_000_000
+RUN_CHARS = 1_000_000
 
 # Texts in a block of a large bucket; a task compares two blocks at a time.
 BLOCK_TEXTS = 256
 
-REMEMBERED_WORDS = 1_000_000
+# Word hashes a worker keeps between runs of texts, about 40 MB.
+REMEMBERED_WORDS = 250_000
 
 
 class WordHashes(dict):
@@ -149,11 +150,10 @@ def sign(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``copy`` (a digest of the words), ``size`` of the bag and ``bands`` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes.of_worker()
         for batch in batches:
             rows = texts(batch)
             for a, b in runs([len(t) for t in rows], RUN_CHARS):
-                row, shingle, count = bags(rows[a:b], hashes)
+                row, shingle, count = bags(rows[a:b], WordHashes.of_worker())
                 keys = band_keys(signatures(row, shingle, count, b - a, BANDS * ROWS)).view(np.int64)
                 size = np.bincount(row, weights=count, minlength=b - a).astype(np.int64)
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel()))
@@ -183,8 +183,8 @@ def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     right = known.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes.of_worker()
         for batch in batches:
+            hashes = WordHashes.of_worker()
             both = zip(texts(batch, "text_a"), texts(batch, "text_b"))
             keep = pa.array([overlap(a, b, hashes) >= similarity for a, b in both], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], names=["a", "b"])
@@ -270,8 +270,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     first = worded.groupBy("copy").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("bag"), F.min("doc_id").alias("doc"))
     bands = first.select("doc", "bag.size", F.posexplode("bag.bands").alias("band", "key"))
     counts = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    bucket = saved(bands.join(counts, ["band", "key"]))
-    bucket = saved(_with_degree(bucket))
+    bucket = saved(_with_degree(bands.join(counts, ["band", "key"])))
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size")), F.struct(-F.col("degree"), "doc"))
     led = bucket.join(bucket.groupBy("band", "key").agg(chief.alias("chief")), ["band", "key"]).select(
         "band", "key", "doc", "size", "chief.leader", "chief.leader_size"
@@ -284,11 +283,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     apart = (
         led.join(root.toDF("doc", "doc_root"), "doc", "left")
         .join(root.toDF("leader", "leader_root"), "leader", "left")
-        .groupBy("band", "key")
-        .agg(F.max(F.coalesce("doc_root", "doc") != F.coalesce("leader_root", "leader")).alias("apart"))
-        .where("apart")
+        .where(F.coalesce("doc_root", "doc") != F.coalesce("leader_root", "leader"))
     )
-    again = led.where("doc != leader").join(apart, ["band", "key"], "left_semi").select("doc").distinct()
+    again = apart.select("doc").distinct()
     longer = F.array(
         *[F.xxhash64(F.lit(step), F.lit(i), F.get("bag.bands", F.lit(i)), F.get("bag.bands", F.lit((i + step) % BANDS))) for step in (1, 2, 3) for i in range(BANDS)]
     )
@@ -300,12 +297,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     fine = saved(_with_degree(fine.join(fine.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")))
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("root").alias("leader_root")), F.struct(-F.col("degree"), "doc"))
     rest = fine.join(fine.groupBy("key").agg(chief.alias("chief")), "key").select("doc", "size", "root", "chief.*").where("root != leader_root")
-    links = saved(links.union(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity)))
-    cells = saved(_cells_apart(led, saved(components(links))))
+    more = saved(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity))
+    if not more.isEmpty():
+        root = saved(components(root.union(more)))
+    cells = saved(_cells_apart(led, root))
     involved = cells.select("doc").distinct()
     known = docs.select(F.col("doc_id").alias("doc"), "text").join(involved, "doc", "left_semi").dropDuplicates(["doc"])
-    signed_bands = first.select("doc", "bag.bands").join(involved, "doc", "left_semi")
-    links = links.union(links_apart(cells.join(signed_bands, "doc").join(known, "doc"), similarity))
+    known = known.join(first.select("doc", "bag.bands"), "doc")
+    # The classes so far stand for the links that made them.
+    links = root.union(links_apart(cells.join(known, "doc"), similarity))
 
     doc_class = components(links).select(F.col("node").alias("doc"), F.col("root").alias("class"))
     by_copy = first.select("copy", "doc").join(doc_class, "doc", "left").select("copy", F.coalesce("class", "doc").alias("class"))
@@ -323,14 +323,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 def _with_degree(bucket: DataFrame) -> DataFrame:
     """How many others each document collides with, over all its buckets of ``n``."""
-    return bucket.join(bucket.groupBy("doc").agg(F.sum("n").alias("degree")), "doc")
+    # A document is in at most one bucket for each of its keys.
+    return bucket.withColumn("degree", F.sum("n").over(Window.partitionBy("doc")))
 
 
 def _cells_apart(led: DataFrame, root: DataFrame) -> DataFrame:
     """Members of the buckets that hold several classes, in cells that one task can compare.
 
-    A bucket of more than ``BLOCK_TEXTS`` members is cut into blocks, and every
-    two blocks make a cell.  Leaders were compared with all members before.
+    A bucket of more than ``BLOCK_TEXTS`` members is cut into blocks, and two
+    blocks make a cell.  Members of the leader's class have blocks of their own,
+    numbered after the others: they only meet members outside the class, so a
+    large class with few texts around it costs no more than its size.  Leaders
+    were compared with all members before.
     """
     member = (
         led.where("doc != leader")
@@ -339,10 +343,20 @@ def _cells_apart(led: DataFrame, root: DataFrame) -> DataFrame:
         .select("band", "key", "doc", "size", F.coalesce("root", "doc").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root"))
     )
     member = saved(member)
-    apart = member.groupBy("band", "key").agg(F.count("*").alias("n"), F.max(F.col("root") != F.col("leader_root")).alias("apart"))
-    blocks = apart.where("apart and n > 1").select("band", "key", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    placed = member.join(blocks, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    outside = F.col("root") != F.col("leader_root")
+    apart = member.groupBy("band", "key").agg(F.count("*").alias("n"), F.count_if(outside).alias("out")).where("out > 0 and n > 1")
+    blocks = apart.select(
+        "band",
+        "key",
+        F.ceil(F.col("out") / BLOCK_TEXTS).cast("int").alias("out_blocks"),
+        # A bucket that fits into one cell isn't cut.
+        F.when(F.col("n") > BLOCK_TEXTS, F.ceil((F.col("n") - F.col("out")) / BLOCK_TEXTS)).otherwise(0).cast("int").alias("in_blocks"),
+    )
+    among = F.when(outside | (F.col("in_blocks") == 0), F.col("out_blocks")).otherwise(F.col("in_blocks"))
+    skipped = F.when(outside | (F.col("in_blocks") == 0), 0).otherwise(F.col("out_blocks"))
+    placed = member.join(blocks, ["band", "key"]).withColumn("block", (skipped + F.pmod(F.xxhash64("doc"), among)).cast("int"))
+    last = F.col("out_blocks") - 1 + F.when(outside, F.col("in_blocks")).otherwise(0)
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
         "band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc", "size", "root"
     )
 
