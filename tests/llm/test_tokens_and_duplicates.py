@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.test_text_operators import ODD, docs, prose
 from varlake.llm import bag_minhash, chunked_bpe, token_archive
+from varlake.llm import components as components_module
 from varlake.llm.components import components
 from varlake.llm.tokens import tokenizer_text
 
@@ -101,6 +102,15 @@ def test_components_of_a_chain(spark):
     assert found == {i: 1 for i in range(1, 41)} | {50: 50, 60: 50}
 
 
+def test_finished_components_take_no_further_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components_module, "_to_smallest", lambda edges, larger_only: steps.append(larger_only) or edges)
+    links = spark.createDataFrame([(i, 1) for i in range(2, 40)] + [(60, 50), (70, 70)], "a int, b int")
+    found = {r.node: r.root for r in components(links).collect()}
+    assert found == {i: 1 for i in range(1, 40)} | {50: 50, 60: 50}
+    assert not steps
+
+
 def test_a_large_class_is_compared_only_with_texts_outside_it(spark):
     # One bucket: a leader, 2,000 members of its class and two texts outside it.
     led = spark.range(1, 2003).selectExpr("0 AS band", "7L AS key", "id AS doc", "100L AS size", "0L AS leader", "100L AS leader_size")

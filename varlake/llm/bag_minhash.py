@@ -175,12 +175,13 @@ def overlap(a: str, b: str, hashes: WordHashes) -> float:
     return shared / max(1, int(count.sum()) - shared)
 
 
-def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts reach the similarity, checked exactly."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = saved(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    left = known.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = known.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+def similar(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts reach the similarity, checked exactly.
+
+    ``known`` has one ``text`` for each ``doc`` of the pairs.
+    """
+    left = known.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
+    right = known.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +190,7 @@ def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
             keep = pa.array([overlap(a, b, hashes) >= similarity for a, b in both], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], names=["a", "b"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = known.schema["doc"].dataType.simpleString()
     return (
         pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
     )
@@ -267,16 +268,19 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     signed = saved(sign(docs))
     worded = signed.where("size > 0 and doc_id is not null")
-    first = worded.groupBy("copy").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("bag"), F.min("doc_id").alias("doc"))
+    first = saved(worded.groupBy("copy").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("bag"), F.min("doc_id").alias("doc")))
     bands = first.select("doc", "bag.size", F.posexplode("bag.bands").alias("band", "key"))
     counts = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     bucket = saved(_with_degree(bands.join(counts, ["band", "key"])))
+    # The texts of all candidates, taken from ``docs`` once.  A merge join leaves them in the order that removes repeats.
+    involved = bucket.select("doc").distinct().hint("merge")
+    known = saved(docs.select(F.col("doc_id").alias("doc"), "text").join(involved, "doc", "left_semi").dropDuplicates(["doc"]))
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size")), F.struct(-F.col("degree"), "doc"))
     led = bucket.join(bucket.groupBy("band", "key").agg(chief.alias("chief")), ["band", "key"]).select(
         "band", "key", "doc", "size", "chief.leader", "chief.leader_size"
     )
     stars = _pairs(led.where("doc != leader"), "doc", "leader", "size", "leader_size", similarity)
-    links = saved(similar(stars, docs, similarity))
+    links = saved(similar(stars, known, similarity))
 
     # Members left outside their leader's class meet leaders of their own.
     root = saved(components(links))
@@ -297,15 +301,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     fine = saved(_with_degree(fine.join(fine.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")))
     chief = F.min_by(F.struct(F.col("doc").alias("leader"), F.col("size").alias("leader_size"), F.col("root").alias("leader_root")), F.struct(-F.col("degree"), "doc"))
     rest = fine.join(fine.groupBy("key").agg(chief.alias("chief")), "key").select("doc", "size", "root", "chief.*").where("root != leader_root")
-    more = saved(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), docs, similarity))
+    more = saved(similar(_pairs(rest, "doc", "leader", "size", "leader_size", similarity), known, similarity))
     if not more.isEmpty():
         root = saved(components(root.union(more)))
     cells = saved(_cells_apart(led, root))
-    involved = cells.select("doc").distinct()
-    known = docs.select(F.col("doc_id").alias("doc"), "text").join(involved, "doc", "left_semi").dropDuplicates(["doc"])
-    known = known.join(first.select("doc", "bag.bands"), "doc")
+    signed_texts = known.join(first.select("doc", "bag.bands"), "doc")
     # The classes so far stand for the links that made them.
-    links = root.union(links_apart(cells.join(known, "doc"), similarity))
+    links = root.union(links_apart(cells.join(signed_texts, "doc"), similarity))
 
     doc_class = components(links).select(F.col("node").alias("doc"), F.col("root").alias("class"))
     by_copy = first.select("copy", "doc").join(doc_class, "doc", "left").select("copy", F.coalesce("class", "doc").alias("class"))

@@ -28,6 +28,15 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one edge to a smaller node or only edges to larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1 and up > 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to, for every linked node.
 
@@ -39,12 +48,7 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns[:2]
     # Saved first: every step reads its edges many times.
     edges = saved(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct())
-    before = None
-    while True:
+    while not _are_stars(edges):
         edges = saved(_to_smallest(_to_smallest(edges, larger_only=True), larger_only=False))
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
