@@ -73,3 +73,23 @@ def test_merged_lakes_have_few_folders(spark, scratch):
     merge_partitions(loci, scratch)
     assert len(os.listdir(os.path.join(scratch, "chrom=chr1"))) == 1
     assert rows(read_lakes(spark, {"hg38": scratch}).drop("assembly")) == rows(loci)
+
+
+def test_busy_keys_are_answered_in_parts_and_carriers_are_not_written(spark, monkeypatch):
+    from varlake.operators import batch
+    from varlake.operators.requests import parse_requests
+
+    # Made-up loci and requests; two keys have more requests than a part.
+    entries = "array(named_struct('ref', 'A', 'alt', 'C', 'hom', array('Q1'), 'het', array('Q2'))) AS entries"
+    lakes = spark.range(1, 6).selectExpr("'hg38' AS assembly", "'chr1' AS chrom", "0 AS pos_bucket", "int(id) AS pos", entries)
+    queries = ["1:3"] * 7 + ["1:2-4"] * 5 + ["1:9", "1:8-9", "2:1"]
+    requests = spark.createDataFrame([(i, "hg38", q) for i, q in enumerate(queries)], "request_id long, assembly string, query string")
+    written = []
+    checkpoint = type(lakes).checkpoint
+    monkeypatch.setattr(type(lakes), "checkpoint", lambda df, *a, **k: written.extend(df.columns) or checkpoint(df, *a, **k))
+    monkeypatch.setattr(batch, "PART_REQUESTS", 2)
+    found = {r.request_id: r for r in batch.answer_requests(lakes, parse_requests(requests), ["hg38"]).collect()}
+    assert [found[i].outcome for i in range(len(queries))] == ["ok"] * 12 + ["empty", "empty", "no_partition"]
+    assert all(found[i].entries[0].hom == ["Q1"] for i in range(7))
+    assert all(found[i]["count"] == 3 and [d.pos for d in found[i].data] == [2, 3, 4] for i in range(7, 12))
+    assert written and not {"entries", "data", "body"} & set(written)
