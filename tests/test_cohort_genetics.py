@@ -31,6 +31,12 @@ def test_runs_cross_buckets_and_end_at_het_positions(spark, scratch):
     assert sorted((r.start_pos, r.end_pos, r.positions) for r in shorter) == [(5, 3_500_000, 3), (3_700_000, 4_699_999, 2)]
 
 
+def test_runs_need_two_shuffles_and_no_join(spark, scratch):
+    tables = write_tables(spark, os.path.join(scratch, "t"), {"input/S1/hg38/S1.vcf": vcf_text(_call("chr1", 5, "1/1"))})
+    plan = Q.homozygous_runs(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 @pytest.mark.parametrize("cases,controls", [(0, 5), (5, 0), (3, 4), (12, 30), (40, 40)])
 def test_exact_tests_equal_sums_over_all_tables(cases, controls):
     for carriers in range(cases + controls + 1):
